@@ -61,6 +61,7 @@ class Load:
     dropped: DataFrame
     prepared: DataFrame
     candidates: dict[str, DataFrame] = field(default_factory=dict)
+    collisions: DataFrame | None = None
 
 
 
@@ -131,11 +132,13 @@ def load(messages: DataFrame, stored: dict[str, DataFrame] | None = None,
                                F.col("reject_reason").alias("reason")))
         valid[dim.table] = cands.where(F.col("reject_reason").isNull()).drop("reject_reason")
     merged = merge_dimensions(valid, stored, DIMENSIONS)
+    collisions = []
     for dim in DIMENSIONS:
         m = merged[dim.table]
         tables[dim.table] = m["table"]
         new_rows[dim.table] = m["new_rows"]
         changed[dim.table] = m["changed"]
+        collisions.append(m["collisions"].select("seq", F.lit(dim.table).alias("target_table"), "row_key"))
         rejects.append(m["collisions"].select(
             "seq", F.lit(dim.table).alias("target_table"), F.lit("key_collision").alias("reason")))
 
@@ -153,7 +156,8 @@ def load(messages: DataFrame, stored: dict[str, DataFrame] | None = None,
     tables[FACT_TABLE] = stored[FACT_TABLE].select(*fact_cols).unionByName(new_facts.select(*fact_cols))
     all_rejects = reduce(DataFrame.unionByName, rejects)
     return Load(tables=tables, new_rows=new_rows, changed=changed, rejects=all_rejects,
-                dropped=dropped, prepared=wide, candidates=candidates)
+                dropped=dropped, prepared=wide, candidates=candidates,
+                collisions=reduce(DataFrame.unionByName, collisions))
 
 
 def attempts(prepared: DataFrame) -> DataFrame:
