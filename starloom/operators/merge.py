@@ -35,10 +35,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.model import Dimension
-from starloom.operators.lineage import cut, keep
-
-# Rounds between lineage cuts in the collision loop.
-CHECKPOINT_EVERY = 4
+from starloom.operators.lineage import cut
 
 
 MAX_NATURAL_KEY_PARTS = 5
@@ -81,10 +78,7 @@ def resolve_inserts(fresh: DataFrame, stored_keys: DataFrame) -> DataFrame:
     remaining = fresh.groupBy("t", "gid", "key").agg(F.min("seq").alias("seq"))
     taken = stored_keys.select("t", "key").distinct()
     accepted_parts: list[DataFrame] = []
-    cached: list[DataFrame] = []
-    rounds = 0
     while True:
-        rounds += 1
         heads = (remaining.groupBy("t", "gid")
                  .agg(F.min(F.struct("seq", "key")).alias("h"), F.count(F.lit(1)).alias("n"))
                  .select("t", "gid", F.col("h.seq").alias("seq"), F.col("h.key").alias("key"), "n"))
@@ -96,10 +90,11 @@ def resolve_inserts(fresh: DataFrame, stored_keys: DataFrame) -> DataFrame:
                   .when(F.col("seq") == F.col("mseq"), F.lit("accept"))
                   .when(F.col("min_is_head").isNotNull(), F.lit("refuse"))
                   .otherwise(F.lit("wait")))
-        judged = keep(heads.join(key_info, ["t", "key"])
-                      .join(taken.withColumn("taken", F.lit(True)), ["t", "key"], "left")
-                      .select("t", "gid", "key", "seq", "n", status.alias("status")))
-        cached.append(judged)
+        # Each round is materialized to the shared checkpoint folder, so plans
+        # stay short however many rounds run and a lost executor costs a round.
+        judged = cut(heads.join(key_info, ["t", "key"])
+                     .join(taken.withColumn("taken", F.lit(True)), ["t", "key"], "left")
+                     .select("t", "gid", "key", "seq", "n", status.alias("status")))
         accepted = judged.where(F.col("status") == "accept").select("t", "gid", "key", "seq")
         accepted_parts.append(accepted)
         # Another round is needed only if a head waits, or a refused head's
@@ -110,15 +105,11 @@ def resolve_inserts(fresh: DataFrame, stored_keys: DataFrame) -> DataFrame:
             break
         refused = judged.where(F.col("status") == "refuse").select("gid", "seq")
         taken = taken.unionByName(accepted.select("t", "key"))
-        nxt = (remaining.join(accepted.select("gid"), "gid", "left_anti")
-               .join(refused, ["gid", "seq"], "left_anti"))
-        remaining = cut(nxt) if rounds % CHECKPOINT_EVERY == 0 else keep(nxt)
-        cached.append(remaining)
-    result = keep(reduce(DataFrame.unionByName, accepted_parts))
-    result.count()
-    for df in cached:
-        df.unpersist()
-    return result
+        remaining = cut(remaining.join(accepted.select("gid"), "gid", "left_anti")
+                        .join(refused, ["gid", "seq"], "left_anti"))
+    if len(accepted_parts) == 1:
+        return accepted_parts[0]
+    return cut(reduce(DataFrame.unionByName, accepted_parts))
 
 
 def merge_dimensions(valid: dict[str, DataFrame], stored: dict[str, DataFrame],

@@ -22,6 +22,7 @@ def spark():
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.codegen.hugeMethodLimit", "8000")
+               .config("spark.driver.memory", "6g")
                .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
