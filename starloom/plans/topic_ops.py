@@ -8,6 +8,40 @@ from pyspark.sql import functions as F
 from starloom.operators.decode import decode_envelope
 from starloom.plans import inputs
 
+# Reference SQL (DuckDB) over the input tables, used to test the queries below.
+REPLAYED_MESSAGES_SQL = """
+SELECT min(seq) AS first_seq, count(*) AS copies, max(seq) AS last_seq,
+       CAST(length(value) AS INTEGER) AS value_length
+FROM topic_messages WHERE value IS NOT NULL
+GROUP BY value HAVING count(*) >= 2
+"""
+
+LATEST_POSITION_SQL = """
+SELECT group_id, topic_partition, committed_offset AS position
+FROM (SELECT *, row_number() OVER (PARTITION BY group_id, topic_partition
+                                   ORDER BY committed_at DESC, committed_offset DESC) AS rn
+      FROM consumer_commits) WHERE rn = 1
+"""
+
+RESUME_FROM_COMMITTED_OFFSETS_SQL = f"""
+SELECT t.seq, t.topic_partition, t.topic_offset, t.value
+FROM topic_messages t
+LEFT JOIN ({LATEST_POSITION_SQL}) p ON p.topic_partition = t.topic_partition AND p.group_id = 'warehouse-loader'
+WHERE t.topic_offset >= coalesce(p.position, 0)
+"""
+
+CONSUMER_LAG_SQL = f"""
+WITH ends AS (SELECT topic_partition, max(topic_offset) + 1 AS end_offset
+              FROM topic_messages GROUP BY topic_partition),
+     groups AS (SELECT DISTINCT group_id FROM consumer_commits)
+SELECT g.group_id, e.topic_partition, e.end_offset, coalesce(p.position, 0) AS position,
+       greatest(e.end_offset - coalesce(p.position, 0), 0) AS lag
+FROM groups g CROSS JOIN ends e
+LEFT JOIN ({LATEST_POSITION_SQL}) p ON p.group_id = g.group_id AND p.topic_partition = e.topic_partition
+"""
+
+TOPIC_SCAN_SQL = "SELECT seq, value FROM topic_messages"
+
 
 def replayed_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Topic values that occur at two or more positions, compared byte for byte.
