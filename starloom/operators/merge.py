@@ -92,18 +92,18 @@ def resolve_inserts(fresh: DataFrame, stored_keys: DataFrame) -> DataFrame:
                   .otherwise(F.lit("wait")))
         # Each round is materialized to the shared checkpoint folder, so plans
         # stay short however many rounds run and a lost executor costs a round.
-        judged = cut(heads.join(key_info, ["t", "key"])
+        decided = cut(heads.join(key_info, ["t", "key"])
                      .join(taken.withColumn("taken", F.lit(True)), ["t", "key"], "left")
                      .select("t", "gid", "key", "seq", "n", status.alias("status")))
-        accepted = judged.where(F.col("status") == "accept").select("t", "gid", "key", "seq")
+        accepted = decided.where(F.col("status") == "accept").select("t", "gid", "key", "seq")
         accepted_parts.append(accepted)
         # Another round is needed only if a head waits, or a refused head's
         # group still has candidates with other keys.
-        more = judged.where((F.col("status") == "wait")
+        more = decided.where((F.col("status") == "wait")
                             | ((F.col("status") == "refuse") & (F.col("n") > 1)))
         if more.isEmpty():
             break
-        refused = judged.where(F.col("status") == "refuse").select("gid", "seq")
+        refused = decided.where(F.col("status") == "refuse").select("gid", "seq")
         taken = taken.unionByName(accepted.select("t", "key"))
         remaining = cut(remaining.join(accepted.select("gid"), "gid", "left_anti")
                         .join(refused, ["gid", "seq"], "left_anti"))

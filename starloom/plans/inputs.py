@@ -43,5 +43,20 @@ def loaded(spark: SparkSession, folder: str):
     return _LOADS[key]
 
 
+def decoded(spark: SparkSession, folder: str) -> DataFrame:
+    """Every topic record of a data folder decoded, with fields and keys (memoized per session).
+
+    Materialized once to the shared checkpoint folder, so reports that
+    analyse the raw messages do not decode the topic again each time.
+    """
+    from starloom.operators.lineage import cut, spread
+    from starloom.plans.warehouse import prepare
+
+    key = ("decoded", id(spark.sparkContext._jsc), folder.rstrip("/"))
+    if key not in _LOADS:
+        _LOADS[key] = cut(prepare(spread(topic(spark, folder).select("seq", "value"))))
+    return _LOADS[key]
+
+
 def forget_loads() -> None:
     _LOADS.clear()

@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 
 from starloom.model import DIMENSIONS, FACT_COLUMNS, FACT_TABLE, WAREHOUSE_TABLES
 from starloom.operators.extract import extract_dimension
-from starloom.operators.lineage import spread
 from starloom.plans import inputs
-from starloom.plans.warehouse import kept, prepare
+from starloom.plans.warehouse import kept
 
 FACT_COLS = [n for n, _ in FACT_COLUMNS]
 # Dimensions as facts reference them, in report order.
@@ -163,7 +162,7 @@ def _extract_rows(spark: SparkSession, folder: str) -> DataFrame:
 
     Rows are taken as extracted, valid or not, with their text unchanged.
     """
-    keyed = kept(prepare(spread(inputs.topic(spark, folder).select("seq", "value"))))
+    keyed = kept(inputs.decoded(spark, folder))
     parts = []
     for dim in DIMENSIONS:
         if dim.short == "date":
@@ -311,7 +310,7 @@ def customer_identity_drift(spark: SparkSession, folder: str) -> DataFrame:
     Counting distinct keys per email goes through (email, key) first, so the
     hot guest-checkout email is reduced map-side before any shuffle.
     """
-    keyed = kept(prepare(spread(inputs.topic(spark, folder).select("seq", "value"))))
+    keyed = kept(inputs.decoded(spark, folder))
     rows = (keyed.where(F.col("customer_key").isNotNull() & F.col("customer_email").isNotNull())
             .select("customer_email", "customer_key"))
     per_key = rows.groupBy("customer_email", "customer_key").agg(F.count(F.lit(1)).alias("n"))
@@ -326,7 +325,7 @@ def customer_identity_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 def date_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Days written several ways, the stored spelling and facts left without a date row."""
-    keyed = kept(prepare(spread(inputs.topic(spark, folder).select("seq", "value"))))
+    keyed = kept(inputs.decoded(spark, folder))
     spell = (keyed.where(F.col("date_key").isNotNull())
              .groupBy("full_date", "sale_date", "date_key").agg(F.min("seq").alias("first_seq")))
     per_day = spell.groupBy("full_date").agg(
@@ -348,8 +347,28 @@ def date_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_customer_emails(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct customer emails per sale month (HyperLogLog++, mergeable partials)."""
-    keyed = kept(prepare(spread(inputs.topic(spark, folder).select("seq", "value"))))
+    keyed = kept(inputs.decoded(spark, folder))
     rows = keyed.where(F.col("customer_key").isNotNull()).select(
         F.trunc("full_date", "month").alias("month"), "customer_email")
     return rows.groupBy("month").agg(
         F.approx_count_distinct("customer_email", rsd).cast("double").alias("distinct_emails"))
+
+
+def monthly_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Facts, units and revenue per sale month and product category, from the star.
+
+    Facts are first reduced per (date key, product key), so the joins to the
+    two dimensions see one row per pair instead of one per fact.  Facts whose
+    date or product has no dimension row land in a NULL month or category.
+    """
+    t = inputs.loaded(spark, folder).tables
+    pairs = t[FACT_TABLE].groupBy("date_key", "product_key").agg(
+        F.count(F.lit(1)).alias("facts"), F.sum("quantity").alias("units"),
+        F.sum("total_price").alias("revenue"))
+    days = t["dim_date"].select("date_key", F.trunc("full_date", "month").alias("month"))
+    cats = t["dim_product"].select("product_key", "product_category")
+    joined = pairs.join(days, "date_key", "left").join(cats, "product_key", "left")
+    return joined.groupBy("month", "product_category").agg(
+        F.sum("facts").cast("bigint").alias("facts"),
+        F.sum("units").cast("bigint").alias("units"),
+        F.sum("revenue").cast("decimal(22,2)").alias("revenue"))

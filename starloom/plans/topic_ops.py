@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starloom.operators.decode import decode_envelope
 from starloom.plans import inputs
 
-# Reference SQL (DuckDB) over the input tables, used to test the queries below.
+# Expected-result SQL (DuckDB) over the input tables, used to test the queries below.
 REPLAYED_MESSAGES_SQL = """
 SELECT min(seq) AS first_seq, count(*) AS copies, max(seq) AS last_seq,
        CAST(length(value) AS INTEGER) AS value_length

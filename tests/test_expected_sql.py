@@ -1,4 +1,4 @@
-"""Queries with a reference SQL statement: Spark's result equals DuckDB's over the same tables."""
+"""Queries with an expected-result SQL statement: Spark's result equals DuckDB's over the same tables."""
 
 import duckdb
 import pytest

@@ -1,7 +1,7 @@
 """The set-based Spark load equals applying messages one at a time in seq order.
 
 Whole topic tables are loaded; the row-at-a-time model in rowwise_model.py is
-the brute-force reference.  The 'odd' folder adds NULLs, repeated rows and
+the brute-force check.  The 'odd' folder adds NULLs, repeated rows and
 repeated keys.
 """
 

@@ -12,6 +12,7 @@ from starloom.model import FACT_COLUMNS, WAREHOUSE_TABLES
 from starloom.plans.warehouse import load
 
 FACT_COLS = [n for n, _ in FACT_COLUMNS]
+# Made-up names, emails and keys for the test.
 ALPHABET = ["", None, "a", "b", "a|b", "0", " "]
 
 

@@ -126,3 +126,74 @@ def test_late_envelopes(spark):
                 exp.add(r.seq)
     got = {r.seq for r in topic_ops.late_envelopes(spark, folder).collect()}
     assert got == exp
+
+
+def test_monthly_category_revenue(spark, model):
+    _, w = model
+    folder = data_dir(SCALE)
+    days = {r["date_key"]: r["full_date"].replace(day=1) for r in w.rows["dim_date"].values()}
+    cats = {r["product_key"]: r["product_category"] for r in w.rows["dim_product"].values()}
+    exp = collections.defaultdict(lambda: [0, None, None])
+    for f in w.facts:
+        g = exp[(days.get(f["date_key"]), cats.get(f["product_key"]))]
+        g[0] += 1
+        if f["quantity"] is not None:
+            g[1] = (g[1] or 0) + f["quantity"]
+        if f["total_price"] is not None:
+            g[2] = (g[2] or 0) + f["total_price"]
+    got = {(r.month, r.product_category): [r.facts, r.units, r.revenue]
+           for r in reports.monthly_category_revenue(spark, folder).collect()}
+    assert got == dict(exp)
+
+
+NATURAL_KEYS = {
+    "customer": ("customer_key", ["customer_email"]),
+    "seller": ("seller_key", ["seller_email"]),
+    "store": ("store_key", ["store_name", "store_city", "store_country"]),
+    "supplier": ("supplier_key", ["supplier_name", "supplier_email"]),
+    "product": ("product_key", ["product_name", "product_brand", "product_size", "product_color",
+                                "supplier_key"]),
+    "pet": ("pet_key", ["customer_pet_type", "customer_pet_name", "customer_pet_breed", "customer_key"]),
+}
+
+
+def extracted(recs):
+    """(dimension, row_key, natural key text, seq) of every extracted row but dates."""
+    out = []
+    for seq, value in sorted(recs):
+        payload, reason = rowwise_model.decode(value)
+        if reason:
+            continue
+        f = rowwise_model.fields_of(payload)
+        if rowwise_model.bad_measures(f):
+            continue
+        src = dict(f)
+        src.update(rowwise_model.keys_of(f))
+        for dim, (key, parts) in NATURAL_KEYS.items():
+            if src[key] is not None:
+                text = " / ".join("\\N" if src[p] is None else src[p] for p in parts)
+                out.append((dim, src[key], text, seq))
+    return out
+
+
+def test_hot_keys_and_collisions(spark, model):
+    recs, _ = model
+    folder = data_dir(SCALE)
+    rows = extracted(recs)
+    counts = collections.Counter((d, t) for d, _, t, _ in rows)
+    exp_hot = set()
+    for dim in NATURAL_KEYS:
+        ranked = sorted(((t, n) for (d, t), n in counts.items() if d == dim),
+                        key=lambda tn: (-tn[1], tn[0].encode("utf-8")))[:10]
+        exp_hot |= {(dim, i + 1, t, n) for i, (t, n) in enumerate(ranked)}
+    got_hot = {tuple(r) for r in reports.hot_natural_keys(spark, folder).collect()}
+    assert got_hot == exp_hot
+    by_key = collections.defaultdict(lambda: [set(), None])
+    for d, k, t, s in rows:
+        g = by_key[(d, k)]
+        g[0].add(t)
+        g[1] = s if g[1] is None else min(g[1], s)
+    exp_col = {(d, k, tuple(sorted(g[0])), g[1]) for (d, k), g in by_key.items() if len(g[0]) >= 2}
+    got_col = {(r.dimension, r.row_key, tuple(r.natural_keys), r.first_seq)
+               for r in reports.key_collision_report(spark, folder).collect()}
+    assert got_col == exp_col
