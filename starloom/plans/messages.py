@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions import sql
-from starloom.model import DECIMAL_MEASURES, DIMENSION_BY_SHORT, INT_MEASURES, SALE_FIELDS
+from starloom.model import DECIMAL_MEASURES, DIMENSION_BY_SHORT, DIMENSIONS, INT_MEASURES, SALE_FIELDS
 from starloom.operators.decode import decode_messages, with_fields
 from starloom.operators.extract import extract_dimension, extract_fact, route_rows
 from starloom.operators.lineage import spread
-from starloom.operators.quality import conform_dimension, conform_fact, missing_fact_keys
+from starloom.operators.quality import missing_fact_keys
 from starloom.plans import inputs
-from starloom.plans.warehouse import kept, prepare
+from starloom.plans.warehouse import conformed, kept, prepare
 
 
 def _prepared(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,17 +128,21 @@ def parse_decimal_measures(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conform_types(spark: SparkSession, folder: str) -> DataFrame:
-    """seq, target_table and reject_reason (NULL if valid) of every write attempt."""
-    keyed = kept(_prepared(spark, folder))
-    parts = []
-    for short, dim in DIMENSION_BY_SHORT.items():
-        c = conform_dimension(extract_dimension(keyed, dim), dim)
-        parts.append(c.select("seq", F.lit(dim.table).alias("target_table"), "reject_reason"))
-    f = conform_fact(keyed).select("seq", F.lit("fact_sales").alias("target_table"), "reject_reason")
-    out = parts[0]
-    for p in parts[1:] + [f]:
-        out = out.unionByName(p)
-    return out
+    """seq, target_table and reject_reason (NULL if valid) of every write attempt.
+
+    All eight targets are validated in one projection of the decoded topic
+    and unpivoted with a narrow explode, so the topic is decoded once.
+    """
+    wide = conformed(_prepared(spark, folder)).where(F.col("drop_reason").isNull())
+    items = [F.when(F.col(f"{d.short}__{d.key}").isNotNull(),
+                    F.struct(F.lit(d.table).alias("target_table"),
+                             F.col(f"{d.short}__reject_reason").alias("reject_reason")))
+             for d in DIMENSIONS]
+    items.append(F.struct(F.lit("fact_sales").alias("target_table"),
+                          F.col("fact__reject_reason").alias("reject_reason")))
+    attempts = F.filter(F.array(*items), lambda x: x.isNotNull())
+    return (wide.select("seq", F.explode(attempts).alias("a"))
+            .select("seq", "a.target_table", "a.reject_reason"))
 
 
 def require_fact_keys(spark: SparkSession, folder: str) -> DataFrame:

@@ -197,3 +197,12 @@ def test_hot_keys_and_collisions(spark, model):
     got_col = {(r.dimension, r.row_key, tuple(r.natural_keys), r.first_seq)
                for r in reports.key_collision_report(spark, folder).collect()}
     assert got_col == exp_col
+
+
+def test_conform_types_matches_rejects(spark, model):
+    _, w = model
+    folder = data_dir(SCALE)
+    got = messages.conform_types(spark, folder)
+    assert got.count() == w.attempts
+    refused = {(r.seq, r.target_table, r.reject_reason) for r in got.where("reject_reason IS NOT NULL").collect()}
+    assert refused == {r for r in w.rejects if r[2] != "key_collision"}
