@@ -25,15 +25,18 @@ ENVELOPE_SCHEMA = T.StructType([
 DROP_REASONS = ("not_json", "not_object", "bad_payload", "bad_measure")
 
 
-def decode_envelope(value: Column) -> Column:
+def decode_envelope(value: Column, parsed: Column | None = None) -> Column:
     """Struct (payload, source_file, sent_epoch, decode_reason) from a topic value.
 
     The common case costs one JSON parse: a value whose payload member parses
     as an object.  Only the rare rest is parsed again to tell invalid JSON from
     a non-object top level from an unusable payload.  A missing payload is an
     empty one.  Values of the payload are kept as text; JSON null stays NULL.
+
+    parsed is the value already parsed with ENVELOPE_SCHEMA, if a projection
+    below holds it (see decode_messages).
     """
-    env = F.from_json(value, ENVELOPE_SCHEMA)
+    env = F.from_json(value, ENVELOPE_SCHEMA) if parsed is None else parsed
     payload = env.getField("payload")
     top = F.from_json(value, TEXT_MAP)
     reason = (
@@ -54,8 +57,14 @@ def decode_envelope(value: Column) -> Column:
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
-    """seq, payload, decode_ok, source_file, sent_epoch, decode_reason per topic record."""
-    d = messages.select("seq", decode_envelope(F.col("value")).alias("d"))
+    """seq, payload, decode_ok, source_file, sent_epoch, decode_reason per topic record.
+
+    The envelope is parsed in a projection of its own.  Written inline, each
+    member read from it would become a separate, schema-pruned from_json, and
+    every value would be parsed once per member.
+    """
+    parsed = messages.select("seq", "value", F.from_json("value", ENVELOPE_SCHEMA).alias("_env"))
+    d = parsed.select("seq", decode_envelope(F.col("value"), F.col("_env")).alias("d"))
     return d.select(
         "seq",
         F.col("d.payload").alias("payload"),
