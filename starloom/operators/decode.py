@@ -24,6 +24,13 @@ ENVELOPE_SCHEMA = T.StructType([
 
 DROP_REASONS = ("not_json", "not_object", "bad_payload", "bad_measure")
 
+# Largest generated method, in bytes of bytecode, that the JVM's JIT compiles.
+# A whole-stage method over the 46 sale fields is far larger; capped here,
+# Spark generates such a stage as small split methods instead, which runs
+# about twenty times faster than the same code left interpreted.
+JIT_METHOD_LIMIT = 8000
+HUGE_METHOD_CONF = "spark.sql.codegen.hugeMethodLimit"
+
 
 def decode_envelope(value: Column, parsed: Column | None = None) -> Column:
     """Struct (payload, source_file, sent_epoch, decode_reason) from a topic value.
@@ -102,8 +109,12 @@ def bad_measure_sql() -> str:
 def with_fields(decoded: DataFrame) -> DataFrame:
     """Decoded messages plus the 46 sale fields and the drop reason.
 
-    drop_reason is NULL for a kept message.
+    drop_reason is NULL for a kept message.  Caps generated method size at
+    JIT_METHOD_LIMIT unless the session sets its own cap.
     """
+    spark = decoded.sparkSession
+    if spark.conf.get(HUGE_METHOD_CONF, None) is None:
+        spark.conf.set(HUGE_METHOD_CONF, str(JIT_METHOD_LIMIT))
     out = decoded.selectExpr("*", *field_sql())
     return out.selectExpr(
         "*",

@@ -2,7 +2,7 @@
 
 import json
 
-from starloom.operators.decode import decode_messages, with_fields
+from starloom.operators.decode import HUGE_METHOD_CONF, JIT_METHOD_LIMIT, decode_messages, with_fields
 
 # Made-up envelopes for the test; none is real traffic.
 CASES = [
@@ -43,3 +43,20 @@ def test_absent_empty_and_null_fields(spark):
     assert r.product_weight is None            # absent uncast field is NULL
     assert r.customer_email == "Zoë@x.test"    # escaped Unicode decodes
     assert r.source_file == "a.csv" and r.sent_epoch == 1.0
+
+
+def test_method_size_cap_set_only_when_unset(spark):
+    df = spark.createDataFrame([(1, "{}")], "seq bigint, value string")
+    before = spark.conf.get(HUGE_METHOD_CONF, None)
+    try:
+        spark.conf.unset(HUGE_METHOD_CONF)
+        with_fields(decode_messages(df))
+        assert spark.conf.get(HUGE_METHOD_CONF) == str(JIT_METHOD_LIMIT)
+        spark.conf.set(HUGE_METHOD_CONF, "12000")
+        with_fields(decode_messages(df))
+        assert spark.conf.get(HUGE_METHOD_CONF) == "12000"
+    finally:
+        if before is None:
+            spark.conf.unset(HUGE_METHOD_CONF)
+        else:
+            spark.conf.set(HUGE_METHOD_CONF, before)
