@@ -16,7 +16,9 @@ DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 # Month/day/four-digit year, one or two digits for month and day.
 US_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-WS_EDGES = r"^\s+|\s+$"
+# The characters a regex \s matches: space, tab, LF, vertical tab, form
+# feed, CR (as SQL escapes).
+WS_CHARS = r" \t\n\u000B\u000C\r"
 
 
 def ident(name: str) -> str:
@@ -32,7 +34,7 @@ def is_empty(c: str) -> str:
 
 
 def strip_ws(c: str) -> str:
-    return f"regexp_replace({c}, {lit(WS_EDGES)}, '')"
+    return f"trim(BOTH '{WS_CHARS}' FROM {c})"
 
 
 def int_ok(c: str) -> str:

@@ -92,7 +92,9 @@ def field_sql(payload: str = "payload") -> list[str]:
     for f in SALE_FIELDS:
         v = f"try_element_at({payload}, {sql.lit(f)})"
         if f not in UNCAST_FIELDS:
-            v = f"CASE WHEN map_contains_key({payload}, {sql.lit(f)}) THEN {v} ELSE '' END"
+            # The key is looked for only when the value is NULL: absent or JSON null.
+            v = (f"coalesce({v}, CASE WHEN map_contains_key({payload}, {sql.lit(f)}) "
+                 f"THEN NULL ELSE '' END)")
         out.append(f"{v} AS {sql.ident(f)}")
     return out
 
