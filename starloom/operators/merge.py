@@ -122,6 +122,9 @@ def merge_dimensions(valid: dict[str, DataFrame], stored: dict[str, DataFrame],
       changed    - for overwrite dimensions, stored rows whose attributes changed
       collisions - seq, row_key of candidates refused because their key was taken
     """
+    # Only the first candidate of each (group, hash key) pair can insert, so
+    # candidates are reduced to those pairs (map-side) before meeting the
+    # stored groups; the full candidate set is joined once, for collisions.
     fresh_parts, stored_key_parts, cand = [], [], {}
     for dim in dims:
         cols = dim.column_names
@@ -129,22 +132,25 @@ def merge_dimensions(valid: dict[str, DataFrame], stored: dict[str, DataFrame],
         cand[dim.table] = c
         s = stored[dim.table].select(*cols)
         stored_gids = s.select(stored_group_id(dim).alias("gid")).where(F.col("gid").isNotNull())
-        fresh_parts.append(c.join(stored_gids, "gid", "left_anti")
-                           .select(F.lit(dim.table).alias("t"), "gid", "seq",
-                                   F.col(dim.key).alias("key")))
+        firsts = c.groupBy("gid", F.col(dim.key).alias("key")).agg(F.min("seq").alias("seq"))
+        fresh_parts.append(firsts.join(stored_gids, "gid", "left_anti")
+                           .select(F.lit(dim.table).alias("t"), "gid", "seq", "key"))
         stored_key_parts.append(s.select(F.lit(dim.table).alias("t"), F.col(dim.key).alias("key")))
     fresh = reduce(DataFrame.unionByName, fresh_parts)
     inserts = resolve_inserts(fresh, reduce(DataFrame.unionByName, stored_key_parts))
-    ins_seq = inserts.select("gid", F.col("seq").alias("ins_seq"))
-    collisions_all = (fresh.join(ins_seq, "gid", "left")
-                      .where(F.col("ins_seq").isNull() | (F.col("seq") < F.col("ins_seq")))
-                      .select("t", "seq", F.col("key").alias("row_key")))
+    # Per group that matched no stored row: the seq of its insert, NULL if none.
+    fresh_groups = (fresh.select("gid").distinct()
+                    .join(inserts.select("gid", F.col("seq").alias("ins_seq")), "gid", "left"))
     out = {}
     for dim in dims:
         out[dim.table] = _assemble(dim, cand[dim.table], stored[dim.table].select(*dim.column_names),
                                    inserts.where(F.col("t") == dim.table).drop("t"))
-        out[dim.table]["collisions"] = (collisions_all.where(F.col("t") == dim.table)
-                                        .select("seq", "row_key"))
+        # Refused: every candidate of a fresh group before its insert, or all
+        # of them when the group never inserts.
+        out[dim.table]["collisions"] = (
+            cand[dim.table].join(fresh_groups, "gid")
+            .where(F.col("ins_seq").isNull() | (F.col("seq") < F.col("ins_seq")))
+            .select("seq", F.col(dim.key).alias("row_key")))
     return out
 
 
