@@ -32,6 +32,10 @@ JIT_METHOD_LIMIT = 8000
 HUGE_METHOD_CONF = "spark.sql.codegen.hugeMethodLimit"
 
 
+#: Options for JSON as its standard has it: strings stand in double quotes only.
+STRICT = {"allowSingleQuotes": "false"}
+
+
 def decode_envelope(value: Column, parsed: Column | None = None) -> Column:
     """Struct (payload, source_file, sent_epoch, decode_reason) from a topic value.
 
@@ -43,9 +47,9 @@ def decode_envelope(value: Column, parsed: Column | None = None) -> Column:
     parsed is the value already parsed with ENVELOPE_SCHEMA, if a projection
     below holds it (see decode_messages).
     """
-    env = F.from_json(value, ENVELOPE_SCHEMA) if parsed is None else parsed
+    env = F.from_json(value, ENVELOPE_SCHEMA, STRICT) if parsed is None else parsed
     payload = env.getField("payload")
-    top = F.from_json(value, TEXT_MAP)
+    top = F.from_json(value, TEXT_MAP, STRICT)
     reason = (
         F.when(payload.isNotNull(), F.lit(None).cast("string"))
         .when(value.isNull() | (F.trim(value) == ""), F.lit("not_json"))
@@ -70,7 +74,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     member read from it would become a separate, schema-pruned from_json, and
     every value would be parsed once per member.
     """
-    parsed = messages.select("seq", "value", F.from_json("value", ENVELOPE_SCHEMA).alias("_env"))
+    parsed = messages.select("seq", "value", F.from_json("value", ENVELOPE_SCHEMA, STRICT).alias("_env"))
     d = parsed.select("seq", decode_envelope(F.col("value"), F.col("_env")).alias("d"))
     return d.select(
         "seq",

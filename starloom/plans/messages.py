@@ -105,11 +105,11 @@ def _measure_rows(spark: SparkSession, folder: str, fields: dict, value_sql) ->
 
 
 def parse_int_measures(spark: SparkSession, folder: str) -> DataFrame:
-    """Quantity, reviews and stock text per message: status '', bad_syntax, out_of_range or ok."""
+    """Quantity, reviews and stock text per message: status empty, bad_syntax, out_of_range or ok."""
     def value_sql(fields):
         typed = "CASE " + " ".join(
             f"WHEN field = '{f}' THEN {sql.parse_int('raw', t)}" for f, t in fields.items()) + " END"
-        status = (f"CASE WHEN {sql.is_empty('raw')} THEN '' WHEN NOT {sql.int_ok('raw')} THEN 'bad_syntax' "
+        status = (f"CASE WHEN {sql.is_empty('raw')} THEN 'empty' WHEN NOT {sql.int_ok('raw')} THEN 'bad_syntax' "
                   f"WHEN {typed} IS NULL THEN 'out_of_range' ELSE 'ok' END")
         return [f"{status} AS status", f"CAST({typed} AS int) AS value"]
     return _measure_rows(spark, folder, INT_MEASURES, value_sql)
@@ -121,7 +121,7 @@ def parse_decimal_measures(spark: SparkSession, folder: str) -> DataFrame:
         typed = "CASE " + " ".join(
             f"WHEN field = '{f}' THEN CAST({sql.parse_decimal('raw', p, s)} AS decimal(12,2))"
             for f, (p, s) in fields.items()) + " END"
-        status = (f"CASE WHEN {sql.is_empty('raw')} THEN '' WHEN NOT {sql.decimal_ok('raw')} "
+        status = (f"CASE WHEN {sql.is_empty('raw')} THEN 'empty' WHEN NOT {sql.decimal_ok('raw')} "
                   f"THEN 'bad_syntax' WHEN {typed} IS NULL THEN 'overflow' ELSE 'ok' END")
         return [f"{status} AS status", f"{typed} AS value"]
     return _measure_rows(spark, folder, DECIMAL_MEASURES, value_sql)

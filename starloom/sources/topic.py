@@ -28,12 +28,16 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isFile()
 
 
+#: By default a stream silently skips new files over a week older than the newest it has seen.
+NEVER_TOO_OLD = "36500d"
+
+
 def stream_topic(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """An offline topic (folder, or a single Parquet file) as an unbounded stream.
 
-    Files are taken oldest first; no watermark is set.
+    Files are taken oldest first, however old they are; no watermark is set.
     """
-    reader = spark.readStream.schema(TOPIC_SCHEMA)
+    reader = spark.readStream.schema(TOPIC_SCHEMA).option("maxFileAge", NEVER_TOO_OLD)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if _is_file(spark, path):

@@ -17,6 +17,7 @@ from starloom.operators.ordinal import number_rows
 from starloom.plans.batch import load_batch
 from starloom.sinks.store import WarehouseStore
 from starloom.sources import landing
+from starloom.sources.topic import NEVER_TOO_OLD
 
 FILES_READ = "files_read"
 
@@ -29,6 +30,7 @@ def start_folder_load(spark: SparkSession, drop_folder: str, warehouse: str, che
     files = (spark.readStream.format("binaryFile")
              .schema("path string, modificationTime timestamp, length bigint, content binary")
              .option("pathGlobFilter", "*.csv")
+             .option("maxFileAge", NEVER_TOO_OLD)
              .option("maxFilesPerTrigger", str(max_files_per_trigger))
              .load(drop_folder)
              .select("path", "length"))
