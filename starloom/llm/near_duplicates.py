@@ -31,6 +31,8 @@ from starloom.operators.lineage import cut
 #: 48 bands of 6 values: a pair at similarity 0.8 shares no band with a chance below one in a million.
 BANDS, BAND_SIZE, BATCH = 48, 6, 32
 HASHES = BANDS * BAND_SIZE
+#: One bit of each of 128 signature values.  At similarity 0.8 a tenth differ, and more than 32 with a chance below 1e-6.
+SKETCH, MOST_DIFFERENT = 128, 32
 #: Lists of ids up to this length are broadcast (8 bytes each).
 MOST_BROADCAST = 500_000
 
@@ -81,6 +83,8 @@ def _described(docs: DataFrame, size: int) -> DataFrame:
                 marks[i] = mixed(runs).sum(dtype=np.uint64), mixed(runs * np.uint64(0xA24BAED4963EE407)).sum(dtype=np.uint64)
                 signatures.append(signature(runs))
             values = np.array(signatures, np.uint32).reshape(len(texts), BANDS, BAND_SIZE).astype(np.uint64)
+            bits = np.packbits(values.reshape(-1, HASHES)[:, :SKETCH] >> np.uint64(15) & np.uint64(1), axis=1) if texts else values
+            sketches = np.ascontiguousarray(bits).view(np.int64).reshape(len(texts), -1) if texts else np.zeros((0, 2), np.int64)
             bands = np.tile(np.arange(BANDS, dtype=np.uint64), (len(texts), 1))
             for i in range(BAND_SIZE):
                 bands = mixed(bands + values[:, :, i])
@@ -88,11 +92,11 @@ def _described(docs: DataFrame, size: int) -> DataFrame:
                 [batch.column("doc_id"), pa.array(n), *(pa.array(m.view(np.int64)) for m in np.ascontiguousarray(marks.T)),
                  pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1, dtype=np.int32) * BANDS),
                                           pa.array(bands.view(np.int64).ravel())),
-                 pa.array([s.tobytes() for s in signatures], pa.binary())],
-                ["doc_id", "n", "mark1", "mark2", "bands", "signature"])
+                 pa.array([s.tobytes() for s in signatures], pa.binary()), pa.array(sketches[:, 0]), pa.array(sketches[:, 1])],
+                ["doc_id", "n", "mark1", "mark2", "bands", "signature", "sketch1", "sketch2"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        describe, "doc_id long, n long, mark1 long, mark2 long, bands array<long>, signature binary")
+        describe, "doc_id long, n long, mark1 long, mark2 long, bands array<long>, signature binary, sketch1 long, sketch2 long")
 
 
 def _plausible(pairs: DataFrame, similarity: float, miss: float) -> DataFrame:
@@ -196,11 +200,15 @@ def grouped(docs: DataFrame, size: int = 5, percent: int = 80, miss: float = 1e-
     joined = members.where("members > 2").join(components(links), "doc_id", "left").withColumn(
         "component_id", F.coalesce("component_id", "doc_id")).select("bucket", "doc_id", "n", "component_id")
     joined = cut(joined)
+    columns = "doc_id", "n", "component_id", "sketch1", "sketch2"
     split = joined.groupBy("bucket").agg(F.min("component_id").alias("x"), F.max("component_id").alias("y")).where("x < y")
     apart = joined.join(split.select("bucket"), "bucket", "left_semi")
-    left, right = (apart.select("bucket", *(F.col(c).alias(f"{c}_{s}") for c in ("doc_id", "n", "component_id"))) for s in "ab")
+    apart = cut(apart.join(real.select("doc_id", "sketch1", "sketch2"), "doc_id"))
+    left, right = (apart.select("bucket", *(F.col(c).alias(f"{c}_{s}") for c in columns)) for s in "ab")
+    different = sum(F.bit_count(F.col(f"sketch{i}_a").bitwiseXOR(F.col(f"sketch{i}_b"))) for i in (1, 2))
     across = left.join(right, "bucket").where(
-        (F.col("component_id_a") < F.col("component_id_b")) & near_size(F.col("n_a"), F.col("n_b")))
+        (F.col("component_id_a") < F.col("component_id_b")) & near_size(F.col("n_a"), F.col("n_b"))
+        & (different <= MOST_DIFFERENT + 2 * abs(80 - percent)))
     more = _links(across.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct(),
                   described, docs, size, percent, miss)
     found = components(links.unionByName(more)).withColumnRenamed("doc_id", "first")
