@@ -86,6 +86,13 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def first_values(payload: Column) -> Column:
+    """The payload with each name once; of repeated members the first counts, as in field_sql."""
+    names = F.array_distinct(F.map_keys(payload))
+    firsts = F.transform(names, lambda name: F.try_element_at(payload, name))
+    return F.when(F.size(names) == F.size(payload), payload).otherwise(F.map_from_arrays(names, firsts))
+
+
 def field_sql(payload: str = "payload") -> list[str]:
     """SQL for the 46 sale fields from a payload map column.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions import sql
 from starloom.model import DECIMAL_MEASURES, DIMENSION_BY_SHORT, DIMENSIONS, INT_MEASURES, SALE_FIELDS
-from starloom.operators.decode import decode_messages, with_fields
+from starloom.operators.decode import decode_messages, first_values, with_fields
 from starloom.operators.extract import extract_dimension, extract_fact, route_rows
 from starloom.operators.lineage import spread
 from starloom.operators.quality import missing_fact_keys
@@ -27,7 +27,7 @@ def _prepared(spark: SparkSession, folder: str) -> DataFrame:
 def envelope_decode(spark: SparkSession, folder: str) -> DataFrame:
     """seq, payload (field -> text) and decode_ok for every topic record."""
     d = decode_messages(inputs.topic(spark, folder))
-    return d.select("seq", "payload", "decode_ok")
+    return d.select("seq", first_values(F.col("payload")).alias("payload"), "decode_ok")
 
 
 def field_defaults(spark: SparkSession, folder: str) -> DataFrame:

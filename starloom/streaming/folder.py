@@ -20,6 +20,8 @@ from starloom.sources import landing
 from starloom.sources.topic import NEVER_TOO_OLD
 
 FILES_READ = "files_read"
+#: Records of the folder are numbered upwards from here, before every position of a topic.
+FIRST_SEQ = -(1 << 53)
 
 
 def start_folder_load(spark: SparkSession, drop_folder: str, warehouse: str, checkpoint: str,
@@ -37,8 +39,10 @@ def start_folder_load(spark: SparkSession, drop_folder: str, warehouse: str, che
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         bid = batch_offset + batch_id
-        if bid in store.committed_ids():
+        log = store.commit_rows()
+        if any(r["batch_id"] == bid for r in log):
             return
+        records_before = sum(r["messages"] for r in log if r["batch_id"] < bid)
         # A micro-batch holds at most max_files_per_trigger names.
         names = sorted(r["path"] for r in batch.where(F.col("length") > 0).select("path").collect())
         paths = [landing.unquote(p) for p in names]
@@ -46,8 +50,7 @@ def start_folder_load(spark: SparkSession, drop_folder: str, warehouse: str, che
         records = landing.read_records(spark, [landing._escape_glob(p) for p in paths])
         env = landing.encode_envelopes(records, 0.0).withColumn(
             "order", F.struct("source_file", "record_no"))
-        total = env.count()
-        messages = number_rows(env, "order", "seq", -(total + 1)).select("seq", "value")
+        messages = number_rows(env, "order", "seq", FIRST_SEQ + records_before - 1).select("seq", "value")
         per_file = records.groupBy("source_file").agg(F.count(F.lit(1)).alias("records"))
         listed = spark.createDataFrame([(p.rsplit("/", 1)[-1],) for p in paths], "source_file string")
         store.write(FILES_READ, listed.join(per_file, "source_file", "left").select(

@@ -2,7 +2,7 @@
 
 import json
 
-from starloom.operators.decode import HUGE_METHOD_CONF, JIT_METHOD_LIMIT, decode_messages, with_fields
+from starloom.operators.decode import HUGE_METHOD_CONF, JIT_METHOD_LIMIT, decode_messages, first_values, with_fields
 
 # Made-up envelopes for the test; none is real traffic.
 CASES = [
@@ -45,6 +45,14 @@ def test_absent_empty_and_null_fields(spark):
     assert r.source_file == "a.csv" and r.sent_epoch == 1.0
 
 
+def test_first_of_repeated_members_counts(spark):
+    values = ['{"payload":{"customer_email":"first@x.test","id":"1","customer_email":"last@x.test"}}', "{bad"]
+    decoded = decode_messages(spark.createDataFrame(list(enumerate(values)), "seq bigint, value string"))
+    rows = decoded.select("seq", first_values(decoded.payload).alias("payload")).orderBy("seq").collect()
+    assert [r.payload for r in rows] == [{"customer_email": "first@x.test", "id": "1"}, None]
+    assert with_fields(decoded).where("seq = 0").first().customer_email == "first@x.test"
+
+
 def test_method_size_cap_set_only_when_unset(spark):
     df = spark.createDataFrame([(1, "{}")], "seq bigint, value string")
     before = spark.conf.get(HUGE_METHOD_CONF, None)
