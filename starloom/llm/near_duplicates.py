@@ -20,7 +20,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.native import read_table, within
@@ -31,8 +31,8 @@ from starloom.operators.lineage import cut
 #: 48 bands of 6 values: a pair at similarity 0.8 shares no band with a chance below one in a million.
 BANDS, BAND_SIZE, BATCH = 48, 6, 32
 HASHES = BANDS * BAND_SIZE
-#: One bit of each of 128 signature values.  At similarity 0.8 a tenth differ, and more than 32 with a chance below 1e-6.
-SKETCH, MOST_DIFFERENT = 128, 32
+#: A sketch holds one bit of each signature value, in this many 64-bit numbers.
+SKETCH_LONGS = -(-HASHES // 64)
 #: Lists of ids up to this length are broadcast (8 bytes each).
 MOST_BROADCAST = 500_000
 
@@ -70,8 +70,31 @@ def least_matches(similarity: float, miss: float) -> list[int]:
     return stays
 
 
+def most_different(similarity: float, miss: float) -> int:
+    """The most sketch bits in which a pair may differ and still be looked at.
+
+    Half of the differing signature values show in the sketch, so a pair at the
+    threshold differs in Binomial(HASHES, (1 - similarity) / 2) bits.  It is
+    more than the returned number with a chance below `miss`.
+    """
+    p, most = (1 - similarity) / 2, HASHES
+    chance = p**HASHES
+    while most and chance < miss:
+        most -= 1
+        chance += comb(HASHES, most) * p**most * (1 - p)**(HASHES - most)
+    return most
+
+
+def _different(left: str, right: str) -> Column:
+    """Number of bits in which two sketch columns differ."""
+    return sum(F.bit_count(F.col(left)[i].bitwiseXOR(F.col(right)[i])) for i in range(SKETCH_LONGS))
+
+
 def _described(docs: DataFrame, size: int) -> DataFrame:
-    """doc_id, number of shingles, a 128-bit mark of the whole set, band values and signature."""
+    """doc_id, number of shingles, a 128-bit mark of the whole set, band values, signature and its sketch."""
+
+    def lists(numbers: np.ndarray, length: int) -> pa.Array:
+        return pa.ListArray.from_arrays(pa.array(np.arange(0, len(numbers) + 1, length, dtype=np.int32)), pa.array(numbers))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -83,20 +106,20 @@ def _described(docs: DataFrame, size: int) -> DataFrame:
                 marks[i] = mixed(runs).sum(dtype=np.uint64), mixed(runs * np.uint64(0xA24BAED4963EE407)).sum(dtype=np.uint64)
                 signatures.append(signature(runs))
             values = np.array(signatures, np.uint32).reshape(len(texts), BANDS, BAND_SIZE).astype(np.uint64)
-            bits = np.packbits(values.reshape(-1, HASHES)[:, :SKETCH] >> np.uint64(15) & np.uint64(1), axis=1) if texts else values
-            sketches = np.ascontiguousarray(bits).view(np.int64).reshape(len(texts), -1) if texts else np.zeros((0, 2), np.int64)
+            bits = np.zeros((len(texts), 64 * SKETCH_LONGS), np.uint8)
+            bits[:, :HASHES] = values.reshape(len(texts), HASHES) >> np.uint64(15) & np.uint64(1)
+            sketches = np.packbits(bits.ravel()).view(np.int64)
             bands = np.tile(np.arange(BANDS, dtype=np.uint64), (len(texts), 1))
             for i in range(BAND_SIZE):
                 bands = mixed(bands + values[:, :, i])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(n), *(pa.array(m.view(np.int64)) for m in np.ascontiguousarray(marks.T)),
-                 pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1, dtype=np.int32) * BANDS),
-                                          pa.array(bands.view(np.int64).ravel())),
-                 pa.array([s.tobytes() for s in signatures], pa.binary()), pa.array(sketches[:, 0]), pa.array(sketches[:, 1])],
-                ["doc_id", "n", "mark1", "mark2", "bands", "signature", "sketch1", "sketch2"])
+                 lists(bands.view(np.int64).ravel(), BANDS), pa.array([s.tobytes() for s in signatures], pa.binary()),
+                 lists(sketches, SKETCH_LONGS)],
+                ["doc_id", "n", "mark1", "mark2", "bands", "signature", "sketch"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        describe, "doc_id long, n long, mark1 long, mark2 long, bands array<long>, signature binary, sketch1 long, sketch2 long")
+        describe, "doc_id long, n long, mark1 long, mark2 long, bands array<long>, signature binary, sketch array<long>")
 
 
 def _plausible(pairs: DataFrame, similarity: float, miss: float) -> DataFrame:
@@ -194,21 +217,23 @@ def grouped(docs: DataFrame, size: int = 5, percent: int = 80, miss: float = 1e-
     near_size = lambda m, n: 100 * F.least(m, n) >= percent * F.greatest(m, n)
 
     to_hub = members.where((F.col("doc_id") > F.col("hub.doc_id")) & near_size(F.col("n"), F.col("hub.n")))
-    links = _links(to_hub.select(F.col("hub.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct(),
+    # Most pairs that share a band by chance differ in so many bits that their signatures need not be fetched.
+    most, sketches = most_different(percent / 100, miss), real.select("doc_id", "sketch")
+    pairs = cut(to_hub.select(F.col("hub.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct())
+    links = _links(_with_both(pairs, sketches, "sketch").where(_different("sketch_a", "sketch_b") <= most).select("a", "b"),
                    described, docs, size, percent, miss)
     # Buckets of two are done; in larger ones, what the hub did not join is compared across components.
     joined = members.where("members > 2").join(components(links), "doc_id", "left").withColumn(
         "component_id", F.coalesce("component_id", "doc_id")).select("bucket", "doc_id", "n", "component_id")
     joined = cut(joined)
-    columns = "doc_id", "n", "component_id", "sketch1", "sketch2"
+    columns = "doc_id", "n", "component_id", "sketch"
     split = joined.groupBy("bucket").agg(F.min("component_id").alias("x"), F.max("component_id").alias("y")).where("x < y")
     apart = joined.join(split.select("bucket"), "bucket", "left_semi")
-    apart = cut(apart.join(real.select("doc_id", "sketch1", "sketch2"), "doc_id"))
+    apart = cut(apart.join(sketches, "doc_id"))
     left, right = (apart.select("bucket", *(F.col(c).alias(f"{c}_{s}") for c in columns)) for s in "ab")
-    different = sum(F.bit_count(F.col(f"sketch{i}_a").bitwiseXOR(F.col(f"sketch{i}_b"))) for i in (1, 2))
     across = left.join(right, "bucket").where(
         (F.col("component_id_a") < F.col("component_id_b")) & near_size(F.col("n_a"), F.col("n_b"))
-        & (different <= MOST_DIFFERENT + 2 * abs(80 - percent)))
+        & (_different("sketch_a", "sketch_b") <= most))
     more = _links(across.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct(),
                   described, docs, size, percent, miss)
     found = components(links.unionByName(more)).withColumnRenamed("doc_id", "first")
