@@ -18,7 +18,7 @@ from starloom.model import DECIMAL_MEASURES, INT_MEASURES, SALE_FIELDS, UNCAST_F
 TEXT_MAP = T.MapType(T.StringType(), T.StringType())
 ENVELOPE_SCHEMA = T.StructType([
     T.StructField("payload", TEXT_MAP),
-    T.StructField("source_file", T.StringType()),
+    T.StructField("source_file", T.VariantType()),
     T.StructField("timestamp", T.DoubleType()),
 ])
 
@@ -42,7 +42,8 @@ def decode_envelope(value: Column, parsed: Column | None = None) -> Column:
     The common case costs one JSON parse: a value whose payload member parses
     as an object.  Only the rare rest is parsed again to tell invalid JSON from
     a non-object top level from an unusable payload.  A missing payload is an
-    empty one.  Values of the payload are kept as text; JSON null stays NULL.
+    empty one.  Values of the payload are kept as text; JSON null stays NULL.  A
+    source_file that is no string counts as absent.
 
     parsed is the value already parsed with ENVELOPE_SCHEMA, if a projection
     below holds it (see decode_messages).
@@ -61,7 +62,8 @@ def decode_envelope(value: Column, parsed: Column | None = None) -> Column:
     empty = F.create_map().cast(TEXT_MAP)
     out_payload = F.when(payload.isNotNull(), payload).when(reason.isNull(), empty)
     is_object = reason.isNull() | (reason == F.lit("bad_payload"))
-    source_file = F.when(is_object, env.getField("source_file"))
+    file = env.getField("source_file")
+    source_file = F.when(is_object & (F.schema_of_variant(file) == "STRING"), F.try_variant_get(file, "$", "string"))
     sent = F.when(is_object, env.getField("timestamp"))
     return F.struct(out_payload.alias("payload"), source_file.alias("source_file"),
                     sent.alias("sent_epoch"), reason.alias("decode_reason"))

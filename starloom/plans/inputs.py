@@ -6,11 +6,15 @@ table: topic_messages, landing_files, consumer_commits.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.sources.topic import read_topic
 
-_LOADS: dict[tuple, object] = {}
+#: By kind, session and folder: the state of the topic's files, and what was made from them.
+_LOADS: dict[tuple, tuple] = {}
 
 
 def table_path(folder: str, table: str) -> str:
@@ -29,6 +33,16 @@ def consumer_commits(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, "consumer_commits"))
 
 
+def _remembered(kind: str, spark: SparkSession, folder: str, make: Callable[[DataFrame], object]):
+    """make(topic), made anew whenever the topic's files have changed."""
+    files = spark.read.format("binaryFile").load(table_path(folder, "topic_messages"))
+    state = tuple(files.agg(F.count(F.lit(1)), F.sum("length"), F.max("modificationTime")).first())
+    key = (kind, id(spark.sparkContext._jsc), folder.rstrip("/"))
+    if key not in _LOADS or _LOADS[key][0] != state:
+        _LOADS[key] = state, make(topic(spark, folder))
+    return _LOADS[key][1]
+
+
 def loaded(spark: SparkSession, folder: str):
     """The topic of a data folder loaded into an empty warehouse (memoized per session).
 
@@ -37,10 +51,7 @@ def loaded(spark: SparkSession, folder: str):
     """
     from starloom.plans.warehouse import load
 
-    key = (id(spark.sparkContext._jsc), folder.rstrip("/"))
-    if key not in _LOADS:
-        _LOADS[key] = load(topic(spark, folder))
-    return _LOADS[key]
+    return _remembered("loaded", spark, folder, load)
 
 
 def decoded(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,10 +63,7 @@ def decoded(spark: SparkSession, folder: str) -> DataFrame:
     from starloom.operators.lineage import cut, spread
     from starloom.plans.warehouse import prepare
 
-    key = ("decoded", id(spark.sparkContext._jsc), folder.rstrip("/"))
-    if key not in _LOADS:
-        _LOADS[key] = cut(prepare(spread(topic(spark, folder).select("seq", "value"))))
-    return _LOADS[key]
+    return _remembered("decoded", spark, folder, lambda records: cut(prepare(spread(records.select("seq", "value")))))
 
 
 def forget_loads() -> None:

@@ -53,6 +53,14 @@ def test_first_of_repeated_members_counts(spark):
     assert with_fields(decoded).where("seq = 0").first().customer_email == "first@x.test"
 
 
+def test_source_file_must_be_a_string(spark):
+    values = ['{"source_file":"12","payload":{}}', '{"source_file":12,"payload":{}}', '{"source_file":{"a":"b"},"payload":{}}',
+              '{"source_file":null,"payload":{}}', '{"payload":{}}', '{"source_file":"Zoë \\"x\\".csv","payload":[]}', "[]", None]
+    rows = decode_messages(spark.createDataFrame(list(enumerate(values)), "seq bigint, value string")).orderBy("seq").collect()
+    assert [r.source_file for r in rows] == ["12", None, None, None, None, 'Zoë "x".csv', None, None]
+    assert [r.decode_reason for r in rows] == [None] * 5 + ["bad_payload", "not_object", "not_json"]
+
+
 def test_method_size_cap_set_only_when_unset(spark):
     df = spark.createDataFrame([(1, "{}")], "seq bigint, value string")
     before = spark.conf.get(HUGE_METHOD_CONF, None)
