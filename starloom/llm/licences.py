@@ -4,13 +4,16 @@ All licence templates go into one generalised suffix automaton over words.  A
 document's words are streamed through it once; at each word it knows the
 longest run of words, ending there, that occurs in any template.  Runs that
 cannot grow are matches, and matches of one template that follow each other in
-both texts are chained into a covered span.  The part of the template that its
-best chain covers is the score.
+both texts are chained into a covered span, at a cost for the words between
+them.  The part of the template that its best chain covers is the score.  Where
+notices of several licences share most of their words, the one that covers more
+of the text stands.
 """
 
 from __future__ import annotations
 
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -60,7 +63,7 @@ class State:
     length: int
     link: int = -1
     next: dict[bytes, int] = field(default_factory=dict)
-    ends: dict[int, int] = field(default_factory=dict)  # template: its first place where the runs end
+    ends: dict[int, set[int]] = field(default_factory=dict)  # template: its places where the runs end
     phrases: tuple[tuple[int, str], ...] = ()  # (words, label) of phrases that end the runs
 
 
@@ -74,7 +77,7 @@ class Automaton:
             last = 0
             for at, word in enumerate(words):
                 last = self._extend(last, word)
-                self.states[last].ends.setdefault(number, at)
+                self.states[last].ends.setdefault(number, set()).add(at)
         full: dict[int, tuple[int, str]] = {}
         for phrase, label in phrases.items():
             last = 0
@@ -84,9 +87,9 @@ class Automaton:
         # Longer runs hand on to their suffixes where they end, and get the phrases that are their suffixes.
         order = sorted(range(1, len(self.states)), key=lambda s: self.states[s].length)
         for s in reversed(order):
-            for number, at in self.states[s].ends.items():
-                ends = self.states[self.states[s].link].ends
-                ends[number] = min(at, ends.get(number, at))
+            if self.states[s].link:
+                for number, places in self.states[s].ends.items():
+                    self.states[self.states[s].link].ends.setdefault(number, set()).update(places)
         for s in order:
             own = (full[s],) if s in full else ()
             self.states[s].phrases = own + self.states[self.states[s].link].phrases
@@ -111,7 +114,7 @@ class Automaton:
     def _split(self, at: int, word: bytes, known: int) -> int:
         """Gives the runs of `known` that are no longer than those by way of `at` a state of their own."""
         states, copy = self.states, len(self.states)
-        states.append(State(states[at].length + 1, states[known].link, dict(states[known].next), dict(states[known].ends)))
+        states.append(State(states[at].length + 1, states[known].link, dict(states[known].next)))
         states[known].link = copy
         while at >= 0 and states[at].next.get(word) == known:
             states[at].next[word] = copy
@@ -133,8 +136,56 @@ class Automaton:
             yield at, length, state
 
 
-def scan(words: list[bytes], automaton: Automaton, least_words: int, widest_gap: int) -> tuple[list, list]:
-    """Phrase places (start, label), and covered spans (template, start, end, covered words) in text order."""
+@dataclass
+class Span:
+    """Words of a text that quote one template."""
+
+    template: int
+    start: int
+    end: int
+    covered: set[int]
+
+
+def chained(template: int, runs: list[tuple[int, int, int]], gap_cost: float) -> list[Span]:
+    """The best chains of runs, each run (last place in the text, last place in the template, length).
+
+    A chain is worth its covered words, less gap_cost for each word between its
+    runs, in the text or the template, whichever are more.  Runs that would
+    lower a chain's worth are passed over.  No run counts for two chains.
+    """
+    worth, covers, before, top = [], [], [], []
+    for i, (end, into, length) in enumerate(runs):
+        best, words, link = float(length), length, -1
+        for j in range(i - 1, -1, -1):
+            last, place, _ = runs[j]
+            gap = end - length - last
+            if gap * gap_cost >= top[j]:  # no earlier run can make up for the words between
+                break
+            if last < end and place < into:
+                ahead = into - length - place
+                new = length + min(0, gap, ahead)
+                if new > 0 and (value := worth[j] + new - gap_cost * max(0, gap, ahead)) > best:
+                    best, words, link = value, new, j
+        worth.append(best)
+        covers.append(words)
+        before.append(link)
+        top.append(max(best, top[-1]) if top else best)
+    spans, taken = [], set()
+    for i in sorted(range(len(runs)), key=lambda i: -worth[i]):
+        covered, start = set(), 0
+        while i >= 0 and runs[i][0] not in taken:
+            end, _, length = runs[i]
+            size = covers[i] if before[i] >= 0 else length
+            covered.update(range(end - size + 1, end + 1))
+            start, i = end - size + 1, before[i]
+        if covered := covered - taken:
+            taken |= covered
+            spans.append(Span(template, start, max(covered) + 1, covered))
+    return spans
+
+
+def scan(words: list[bytes], automaton: Automaton, least_words: int, gap_cost: float) -> tuple[list, list[Span]]:
+    """Phrase places (start, label), and covered spans in text order."""
     phrases, matches, previous = [], [], (-2, 0, None)
     for at, length, state in [*automaton.statistics(words), (len(words) + 1, 0, None)]:
         before, long, ended = previous
@@ -143,17 +194,26 @@ def scan(words: list[bytes], automaton: Automaton, least_words: int, widest_gap:
         if state is not None:
             phrases += [(at - size + 1, label) for size, label in state.phrases]
         previous = at, length, state
-    spans, chains = [], {}
+    runs: dict[int, list[tuple[int, int, int]]] = {}
     for at, length, state in matches:
-        for template, end in state.ends.items():
-            start, into = at - length + 1, end - length + 1
-            chain = chains.get(template)
-            if chain and start - chain[1] <= widest_gap and start > chain[1] and into > chain[3]:
-                chain[1:] = [at, chain[2] + length, end]
-            else:
-                chains[template] = chain = [start, at, length, end]
-                spans.append((template, chain))
-    return phrases, [(template, c[0], c[1] + 1, c[2]) for template, c in spans]
+        for template, places in state.ends.items():
+            runs.setdefault(template, []).extend((at, into, length) for into in sorted(places))
+    spans = [span for template, found in runs.items() for span in chained(template, found, gap_cost)]
+    return phrases, sorted(spans, key=lambda s: (s.start, s.template))
+
+
+def standing(spans: list[Span], labels: list[str]) -> list[Span]:
+    """Spans without those that share most of their words with a longer quote of another licence."""
+    by_word: dict[int, list[int]] = {}
+    for i, span in enumerate(spans):
+        for at in span.covered:
+            by_word.setdefault(at, []).append(i)
+    kept = []
+    for span in spans:
+        shared = Counter(i for at in span.covered for i in by_word[at] if labels[spans[i].template] != labels[span.template])
+        if not any(2 * n > len(span.covered) and len(spans[i].covered) > len(span.covered) for i, n in shared.items()):
+            kept.append(span)
+    return kept
 
 
 RESULT = ("n_words long, phrases array<struct<start: long, label: string>>, "
@@ -161,27 +221,29 @@ RESULT = ("n_words long, phrases array<struct<start: long, label: string>>, "
 
 
 def scanned(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, phrases: dict[str, str] = PHRASES,
-            least_words: int = 3, widest_gap: int = 8) -> DataFrame:
+            least_words: int = 3, gap_cost: float = 0.2) -> DataFrame:
     """doc_id, word count, phrase places and covered template spans of every document.
 
-    Matches shorter than least_words are ignored, and a chain breaks where more
-    than widest_gap words of the text lie between matches.  Places count words
-    from 0; a null text has none.
+    Matches shorter than least_words are ignored, and a word between two matches
+    takes gap_cost of a covered word from their chain.  Places count words from
+    0; a null text has none.
     """
     send_package(docs.sparkSession)
     types = docs.select("doc_id").schema.simpleString()[7:-1].replace(":", " ", 1)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = Automaton(templates, phrases)
+        labels = [label for label, _ in automaton.templates]
         for batch in batches:
             n_words, found, covered = [], [], []
             for text in batch.column("text").to_pylist():
                 words = licence_words(text or "")
-                places, spans = scan(words, automaton, least_words, widest_gap)
+                places, spans = scan(words, automaton, least_words, gap_cost)
                 n_words.append(len(words))
                 found.append([{"start": at, "label": label} for at, label in places])
-                covered.append([{"label": automaton.templates[t][0], "start": a, "end": b,
-                                 "share": min(1.0, n / len(automaton.templates[t][1]))} for t, a, b, n in spans])
+                covered.append([{"label": labels[s.template], "start": s.start, "end": s.end,
+                                 "share": len(s.covered) / len(automaton.templates[s.template][1])}
+                                for s in standing(spans, labels)])
             place = pa.struct([("start", pa.int64()), ("label", pa.string())])
             span = pa.struct([("label", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("share", pa.float64())])
             yield pa.RecordBatch.from_arrays(

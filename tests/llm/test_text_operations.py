@@ -67,6 +67,15 @@ def test_licences_are_named_and_quoted(docs):
     assert [tuple(p) for p in row.phrases] == [(3, "mit")] and max(s.share for s in row.spans) == 1.0
 
 
+def test_a_notice_with_sentences_put_in_is_still_whole():
+    notice = [f"word{i}" for i in range(60)]
+    header = "page seven of the handbook which you can read as printed".split()
+    automaton = licences.Automaton([("own", " ".join(notice))], {})
+    for stray in ([], notice[50:53]):
+        _, spans = licences.scan([w.encode() for w in [*notice[:30], *header, *stray, *header, *notice[30:]]], automaton, 3, 0.2)
+        assert max(len(s.covered) for s in spans) == 60
+
+
 def test_preferences_share_their_prefix_once(spark):
     # Made-up chat turns.
     turns = [(1, side, i, role, text) for side, last in (("chosen", "Yes."), ("rejected", "No."))
