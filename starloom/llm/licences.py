@@ -12,10 +12,11 @@ of the text stands.
 
 from __future__ import annotations
 
-
+import json
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -27,30 +28,18 @@ from starloom.llm.workers import send_package
 #: Phrases that name a licence wherever they stand.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-#: Wordings of notices, by licence.
-TEMPLATES = [
-    ("mit", "Released under the MIT License."),
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-            "associated documentation files (the \"Software\"), to deal in the Software without restriction, including "
-            "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
-            "copies of the Software, and to permit persons to whom the Software is furnished to do so"),
-    ("apache", "Licensed under the Apache License, Version 2.0."),
-    ("apache", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
-               "compliance with the License. You may obtain a copy of the License at "
-               "http://www.apache.org/licenses/LICENSE-2.0"),
-    ("gpl", "This work is licensed under the GNU General Public License, version 3."),
-    ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-            "General Public License as published by the Free Software Foundation, either version 3 of the License, or "
-            "(at your option) any later version."),
-    ("cc-by", "Licensed under CC BY 4.0."),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0."),
-    ("cc-by-sa", "Licensed under CC BY-SA 4.0."),
-]
+#: Whole notices and usual short wordings, as pairs of licence and text.
+NOTICE_FILE = Path(__file__).with_name("licence_notices.json")
 
 #: Lower-cases A-Z and blanks every other ASCII character that is no digit or lower-case letter.
 _KEPT = bytes(ord(chr(b).lower()) if chr(b).isalnum() or b > 127 else 32 for b in range(128)) + bytes(range(128, 256))
 
 
+def read_notices(path: str | Path = NOTICE_FILE) -> list[tuple[str, str]]:
+    """Licence and text of every notice in a JSON file of such pairs."""
+    return [(label, text) for label, text in json.loads(Path(path).read_text(encoding="utf-8"))]
+
+
 def licence_words(text: str) -> list[bytes]:
     """Runs of ASCII letters, digits and all non-ASCII characters, with A-Z in lower case."""
     return text.encode().translate(_KEPT).split()
@@ -220,14 +209,15 @@ RESULT = ("n_words long, phrases array<struct<start: long, label: string>>, "
           "spans array<struct<label: string, start: long, end: long, share: double>>")
 
 
-def scanned(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, phrases: dict[str, str] = PHRASES,
+def scanned(docs: DataFrame, templates: list[tuple[str, str]] | None = None, phrases: dict[str, str] = PHRASES,
             least_words: int = 3, gap_cost: float = 0.2) -> DataFrame:
     """doc_id, word count, phrase places and covered template spans of every document.
 
     Matches shorter than least_words are ignored, and a word between two matches
     takes gap_cost of a covered word from their chain.  Places count words from
-    0; a null text has none.
+    0; a null text has none.  Templates are those of read_notices() if not given.
     """
+    templates = read_notices() if templates is None else templates
     send_package(docs.sparkSession)
     types = docs.select("doc_id").schema.simpleString()[7:-1].replace(":", " ", 1)
 

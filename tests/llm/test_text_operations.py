@@ -67,6 +67,23 @@ def test_licences_are_named_and_quoted(docs):
     assert [tuple(p) for p in row.phrases] == [(3, "mit")] and max(s.share for s in row.spans) == 1.0
 
 
+def _licence_labels(text, least_share=0.8):
+    notices = licences.read_notices()
+    automaton, labels = licences.Automaton(notices, licences.PHRASES), [label for label, _ in notices]
+    _, spans = licences.scan(licences.licence_words(text), automaton, 3, 0.2)
+    return {labels[s.template] for s in licences.standing(spans, labels)
+            if len(s.covered) >= least_share * len(automaton.templates[s.template][1])}
+
+
+def test_whole_and_edited_notices_get_their_own_label_only():
+    for label, text in licences.read_notices():
+        assert _licence_labels(f"so it was. {text} and then it went on") == {label}, text
+        words = text.split()
+        if len(words) >= 60:  # every 25th word edited
+            assert _licence_labels(" ".join("edited" if i % 25 == 12 else w for i, w in enumerate(words))) == {label}, text
+    assert _licence_labels("This program is free to watch under the terms of the cinema.") == set()
+
+
 def test_a_notice_with_sentences_put_in_is_still_whole():
     notice = [f"word{i}" for i in range(60)]
     header = "page seven of the handbook which you can read as printed".split()
