@@ -6,11 +6,14 @@ hash.  A question that was merely re-parameterised then still matches, and its
 slots tell a true copy from chance: along one alignment, equal slot values of
 the question must stand for equal values in the document, and different ones
 for different values.
+
+What is a name depends on letter case, so every text has a second set of
+windows in which names are plain words.  Letter case never tells words apart.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.native import read_table, within
-from starloom.llm.word_codes import LOWER, coded_runs, coded_words
+from starloom.llm.word_codes import coded_runs, coded_words
 from starloom.llm.workers import send_package
 from starloom.operators.lineage import cut
 
@@ -34,37 +37,55 @@ _SLOT_CODES = {slot: code for slot, code in zip((NUMBER, NAME, UNIT), coded_word
 
 
 class Template:
-    """A text's words, with numbers, capitalised names and units as typed slots."""
+    """A text's words, with numbers, units and, in a second reading, capitalised names as typed slots."""
 
     def __init__(self, text: str | None):
-        self.data = (text or "").encode().translate(None, MARKS)
-        lower = self.data.translate(LOWER)
-        self.codes, self.starts, self.ends = coded_words(lower)
+        own = (text or "").encode().translate(None, MARKS)
+        self.data = (text or "").casefold().encode().translate(None, MARKS)
+        self.codes, self.starts, self.ends = coded_words(self.data)
         self.slots: dict[int, str] = {}
+        self.names = np.zeros(len(self.codes), bool)
         if not len(self.codes):
             return
-        own = np.frombuffer(self.data + b" ", np.uint8)
-        first, second = own[self.starts], own[self.starts + 1]
-        names = (first >= 65) & (first <= 90) & (second >= 97)
-        self.codes[names] = _SLOT_CODES[NAME]
-        self.names = names
+        starts = self.starts if len(own) == len(self.data) else coded_words(own)[1]
+        letters = np.frombuffer(own + b" ", np.uint8)
+        first, second = letters[starts], letters[starts + 1]
+        self.names = (first >= 65) & (first <= 90) & (second >= 97)
         for i in np.flatnonzero((first >= 48) & (first <= 57)).tolist():
             if self.word(i).isdigit():
                 self.slots[i] = NUMBER
-                if i + 1 < len(self.codes) and self.word(i + 1).translate(LOWER) in UNITS:
+                if i + 1 < len(self.codes) and self.word(i + 1) in UNITS:
                     self.slots[i + 1] = UNIT
         for i, slot in self.slots.items():
             self.codes[i] = _SLOT_CODES[slot]
+            self.names[i] = False
 
     def word(self, i: int) -> bytes:
         return self.data[self.starts[i]:self.ends[i]]
 
-    def window(self, at: int, size: int) -> tuple[str, list[str | None]]:
-        """The template of `size` words, and the values of its slots (null at other words)."""
+    def windows(self, size: int, among: Callable[[np.ndarray], np.ndarray] | None = None
+                ) -> Iterator[tuple[int, int, str, list[str | None]]]:
+        """Place, hash, template and slot values (null at other words) of windows, or of those whose hash passes `among`.
+
+        A window with names comes twice: with the names as words, and as slots.
+        """
+        plain = coded_runs(self.codes, size)
+        readings = [(plain, np.ones(len(plain), bool), False)]
+        if self.names.any():
+            named = coded_runs(np.where(self.names, _SLOT_CODES[NAME], self.codes), size)
+            readings.append((named, named != plain, True))
+        for codes, new, with_names in readings:
+            hashes = codes.view(np.int64)
+            if among:
+                new &= among(hashes)
+            for at in np.flatnonzero(new).tolist():
+                yield at, int(hashes[at]), *self._window(at, size, with_names)
+
+    def _window(self, at: int, size: int, with_names: bool) -> tuple[str, list[str | None]]:
         words, values = [], []
         for i in range(at, at + size):
-            slot = self.slots.get(i) or (NAME if self.names[i] else None)
-            words.append(slot or self.word(i).translate(LOWER).decode())
+            slot = self.slots.get(i) or (NAME if with_names and self.names[i] else None)
+            words.append(slot or self.word(i).decode())
             values.append(self.word(i).decode() if slot else None)
         return " ".join(words), values
 
@@ -89,29 +110,40 @@ def question_windows(items: DataFrame) -> DataFrame:
             for item, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 template = Template(text)
                 if size := min(len(template.codes), WINDOW):
-                    hashes = coded_runs(template.codes, size).view(np.int64).tolist()
-                    rows += [(item, at, h, *template.window(at, size)) for at, h in enumerate(hashes)]
+                    rows += [(item, *window) for window in template.windows(size)]
             yield _batch(rows, "item_id")
 
     return items.select(F.col("item_id").cast("long"), "text").mapInArrow(cut_up, f"item_id long, {WINDOWS}")
 
 
+def _membership(wanted: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """Tells which of many hashes are in `wanted` (sorted); a table of their low bits rules most out at once."""
+    mask = (1 << max(16, (8 * len(wanted)).bit_length())) - 1
+    table = np.zeros(mask + 1, bool)
+    table[wanted & mask] = True
+
+    def among(hashes: np.ndarray) -> np.ndarray:
+        found = table[hashes & mask]
+        at = np.flatnonzero(found)
+        found[at] = wanted[np.minimum(np.searchsorted(wanted, hashes[at]), len(wanted) - 1)] == hashes[at]
+        return found
+
+    return among
+
+
 def windows_among(docs: DataFrame, hashes: np.ndarray, sizes: list[int]) -> DataFrame:
     """The documents' windows, as those of questions, whose hash is in `hashes` (sorted)."""
     send_package(docs.sparkSession)
     known = docs.sparkSession.sparkContext.broadcast(hashes)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = known.value
+        among = _membership(known.value)
         for batch in batches:
             rows = []
             for doc, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 template = Template(text)
                 for size in sizes:
-                    found = coded_runs(template.codes, size).view(np.int64)
-                    near = np.minimum(np.searchsorted(wanted, found), len(wanted) - 1)
-                    rows += [(doc, at, int(found[at]), *template.window(at, size))
-                             for at in np.flatnonzero(wanted[near] == found).tolist()]
+                    rows += [(doc, *window) for window in template.windows(size, among)]
             yield _batch(rows, "doc_id")
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(search, f"doc_id long, {WINDOWS}")

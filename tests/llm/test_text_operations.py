@@ -119,6 +119,17 @@ def test_reparameterised_questions_are_found_and_mixed_ones_are_not(spark):
     assert [(r.doc_id, r.item_id, r.verbatim) for r in found] == [(10, 1, False)]
 
 
+def _leaking(spark, question, *texts):
+    rows = decontaminate.leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                               spark.createDataFrame([(1, question)], "item_id long, text string")).collect()
+    return {r.doc_id: (r.n_matched, r.verbatim) for r in rows}
+
+
+def test_questions_in_other_letter_case_are_found(spark):
+    question = "Der Bäcker in der Straße nach Österreich verkauft jeden Morgen 12 Brote an Anna und Tom"
+    assert _leaking(spark, question, question.upper(), question.lower(), question) == dict.fromkeys(range(3), (9, True))
+
+
 def test_stored_ids_read_back(spark, docs, scratch):
     from tokenizers import Tokenizer
 
