@@ -5,7 +5,8 @@ become a typed placeholder.  Windows of eight template words are joined by
 hash.  A question that was merely re-parameterised then still matches, and its
 slots tell a true copy from chance: along one alignment, equal slot values of
 the question must stand for equal values in the document, and different ones
-for different values.
+for different values.  Changed windows that break this rule do not count;
+windows with the question's own values always do.
 
 What is a name depends on letter case, so every text has a second set of
 windows in which names are plain words.  Letter case never tells words apart.
@@ -173,14 +174,21 @@ def leaks(docs: DataFrame, items: DataFrame, least_share: float = 0.4, block: in
     hits = cut(hits).withColumnsRenamed({"at": "doc_at", "slots": "doc_slots"})
     joined = hits.join(within(questions, 100_000), ["hash", "template"])
     pairs = F.filter(F.arrays_zip("item_slots", "doc_slots"), lambda s: s["item_slots"].isNotNull())
+    is_changed = lambda s: s["item_slots"] != s["doc_slots"]
     aligned = joined.groupBy("doc_id", "item_id", (F.col("doc_at") - F.col("item_at")).alias("shift")).agg(
-        F.collect_set("item_at").alias("places"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"))
-    n_values = lambda side: F.size(F.array_distinct(F.col(f"pairs.{side}")))
-    consistent = aligned.where((n_values("item_slots") == F.size("pairs")) & (n_values("doc_slots") == F.size("pairs")))
-    changed = F.exists("pairs", lambda s: s["item_slots"] != s["doc_slots"])
-    matched = consistent.groupBy("doc_id", "item_id").agg(
+        F.collect_set(F.struct(F.col("item_at").alias("place"), F.filter(pairs, is_changed).alias("changed"))).alias("windows"),
+        F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"))
+    clashing = F.filter("pairs", lambda p: is_changed(p) & F.exists("pairs", lambda q: (
+        (p["item_slots"] == q["item_slots"]) != (p["doc_slots"] == q["doc_slots"]))))
+    consistent = aligned.withColumn("clashing", clashing).withColumn(
+        "windows", F.filter("windows", lambda w: ~F.arrays_overlap(w["changed"], F.col("clashing")))).where(F.size("windows") > 0)
+    same = F.array_distinct(F.transform(F.filter("windows", lambda w: F.size(w["changed"]) == 0), lambda w: w["place"]))
+    placed = consistent.select(
+        "doc_id", "item_id", F.col("windows.place").alias("places"),
+        F.exists("windows", lambda w: ~F.array_contains(same, w["place"])).alias("changed"))
+    matched = placed.groupBy("doc_id", "item_id").agg(
         F.size(F.array_distinct(F.flatten(F.collect_set("places")))).cast("long").alias("n_matched"),
-        (~F.max(changed)).alias("verbatim"))
+        (~F.max("changed")).alias("verbatim"))
     sizes = questions.groupBy("item_id").agg(F.countDistinct("item_at").alias("n_windows"))
     share = F.col("n_matched") / F.col("n_windows")
     return matched.join(sizes, "item_id").where(share >= least_share).select(

@@ -130,6 +130,13 @@ def test_questions_in_other_letter_case_are_found(spark):
     assert _leaking(spark, question, question.upper(), question.lower(), question) == dict.fromkeys(range(3), (9, True))
 
 
+def test_one_changed_slot_costs_only_its_own_windows(spark):
+    question = "The cat sat on a mat by the door all day long. The dog ran off to find a bone in our garden"
+    assert _leaking(spark, question, question.replace("The dog", "Her dog")) == {0: (8, True)}
+    ask = "Kim packs {} apples and some very ripe plums in one of the old baskets then she adds {} pears for her aunt"
+    assert _leaking(spark, ask.format(2, 2), ask.format(3, 4), ask.format(2, 4)) == {0: (8, True), 1: (11, True)}
+
+
 def test_stored_ids_read_back(spark, docs, scratch):
     from tokenizers import Tokenizer
 
