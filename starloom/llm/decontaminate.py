@@ -18,7 +18,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.native import read_table, within
@@ -150,8 +150,22 @@ def windows_among(docs: DataFrame, hashes: np.ndarray, sizes: list[int]) -> Data
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(search, f"doc_id long, {WINDOWS}")
 
 
-def leaks(docs: DataFrame, items: DataFrame, least_share: float = 0.4, block: int = 2_000_000) -> DataFrame:
-    """Documents that hold at least least_share of a question's windows in consistent alignments.
+def _longest_run(places: Column) -> Column:
+    """Most neighbouring numbers in an array of different ones."""
+    start = F.struct(F.lit(-2).alias("last"), F.lit(0).alias("run"), F.lit(0).alias("best"))
+
+    def step(a: Column, at: Column) -> Column:
+        run = F.when(at == a["last"] + 1, a["run"] + 1).otherwise(1)
+        return F.struct(at.alias("last"), run.alias("run"), F.greatest(a["best"], run).alias("best"))
+
+    return F.aggregate(F.array_sort(places), start, step, lambda a: a["best"])
+
+
+def leaks(docs: DataFrame, items: DataFrame, least_share: float = 0.4, least_run: int = 13,
+          block: int = 2_000_000) -> DataFrame:
+    """Documents that hold at least least_share of a question's windows, or least_run of its words in a row.
+
+    Words in a row count if none was changed, whatever share of the question they are.
 
     Returns doc_id, item_id, n_matched and n_windows (of the question), share,
     and verbatim (no slot was changed).  Questions without words match nothing,
@@ -184,14 +198,14 @@ def leaks(docs: DataFrame, items: DataFrame, least_share: float = 0.4, block: in
         "windows", F.filter("windows", lambda w: ~F.arrays_overlap(w["changed"], F.col("clashing")))).where(F.size("windows") > 0)
     same = F.array_distinct(F.transform(F.filter("windows", lambda w: F.size(w["changed"]) == 0), lambda w: w["place"]))
     placed = consistent.select(
-        "doc_id", "item_id", F.col("windows.place").alias("places"),
+        "doc_id", "item_id", F.col("windows.place").alias("places"), _longest_run(same).alias("run"),
         F.exists("windows", lambda w: ~F.array_contains(same, w["place"])).alias("changed"))
     matched = placed.groupBy("doc_id", "item_id").agg(
         F.size(F.array_distinct(F.flatten(F.collect_set("places")))).cast("long").alias("n_matched"),
-        (~F.max("changed")).alias("verbatim"))
+        (~F.max("changed")).alias("verbatim"), F.max("run").alias("run"))
     sizes = questions.groupBy("item_id").agg(F.countDistinct("item_at").alias("n_windows"))
     share = F.col("n_matched") / F.col("n_windows")
-    return matched.join(sizes, "item_id").where(share >= least_share).select(
+    return matched.join(sizes, "item_id").where((share >= least_share) | (F.col("run") > least_run - WINDOW)).select(
         "doc_id", "item_id", "n_matched", "n_windows", share.alias("share"), "verbatim")
 
 

@@ -137,6 +137,12 @@ def test_one_changed_slot_costs_only_its_own_windows(spark):
     assert _leaking(spark, ask.format(2, 2), ask.format(3, 4), ask.format(2, 4)) == {0: (8, True), 1: (11, True)}
 
 
+def test_a_long_verbatim_run_is_a_leak_of_any_question(spark):
+    words = [f"w{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(200)]
+    texts = [" ".join(["so", *words[100:100 + n], "then"]) for n in (12, 13, 20)]
+    assert _leaking(spark, " ".join(words), *texts) == {1: (6, True), 2: (13, True)}
+
+
 def test_stored_ids_read_back(spark, docs, scratch):
     from tokenizers import Tokenizer
 
