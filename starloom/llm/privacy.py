@@ -1,14 +1,14 @@
 """Removal of personal data, and of the terms beside it that would give it away.
 
 E-mail addresses, IP addresses, card numbers and phone numbers are found by
-pattern and checked.  Masking them is not always enough: a name that stands
-beside the same address again and again still reveals it.  So the words around
-every find are counted over the whole corpus.  A word's pointwise mutual
-information with a find, as a share of the find's own information, tells how
-far the word discloses it.  Beyond one threshold the word is generalised,
-beyond a higher one it is removed.
-
-Equal surroundings count once, so copies of a document are no evidence.
+pattern and checked.  Masking them is not always enough: a name that stands in
+one sentence with the same address again and again still reveals it.  So the
+words of every sentence with a find are counted.  A word's pointwise mutual information with a find, as a share of the
+find's own information, tells how far the word discloses it.  Beyond one
+threshold the word is generalised, beyond a higher one it is removed, wherever
+it stands in a text that holds the find.
+
+Only different sentences are evidence, so copies of a document are none.
 Everything is DataFrame expressions.
 """
 
@@ -28,9 +28,9 @@ PATTERNS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-TERM = r"\p{L}{3,}+"
-#: Characters looked at on either side of a find, and the words taken from them.
-NEARBY, WORDS = 60, 2
+TERM = r"\p{L}{2,}+"
+#: Places between sentences.
+SENTENCE_END = r"(?<=[.!?]\s)|(?<=\n)"
 
 
 def _luhn(digits: Column) -> Column:
@@ -47,76 +47,92 @@ def _valid(kind: str, value: Column) -> Column:
 
 
 def matches(text: Column, pattern: str) -> Column:
-    """Every match as (value, start, end, before, after); places count code points, `end` is exclusive."""
+    """Every match as (value, start, end); places count code points, `end` is exclusive."""
 
     def placed(values: Column, parts: Column) -> Column:
         lengths = F.zip_with(F.slice(parts, 1, F.size(values)), values, lambda p, v: (F.length(p) + F.length(v)).cast("long"))
         return let(totals_before(lengths), lambda at: F.transform(values, lambda v, i: let(
             F.get(at, i) + F.length(F.get(parts, i)), lambda start: F.struct(
-                v.alias("value"), start.alias("start"), (start + F.length(v)).alias("end"),
-                F.substring(F.get(parts, i), -NEARBY, NEARBY).alias("before"),
-                F.substring(F.get(parts, i + 1), 1, NEARBY).alias("after")))))
+                v.alias("value"), start.alias("start"), (start + F.length(v)).alias("end")))))
 
-    none = F.array().cast("array<struct<value: string, start: long, end: long, before: string, after: string>>")
+    none = F.array().cast("array<struct<value: string, start: long, end: long>>")
     return let(text, lambda t: let(F.regexp_extract_all(t, F.lit(pattern), F.lit(0)), lambda values: F.when(
         F.size(values) == 0, none).otherwise(let(F.split(t, pattern), lambda parts: placed(values, parts)))))
 
 
-def _terms(find: Column) -> Column:
-    """The whole words nearest to a find, with their places in the text."""
-    moved = lambda found, by: F.transform(found, lambda t: F.struct(
-        F.lower(t["value"]).alias("term"), (t["start"] + by).alias("start"), (t["end"] + by).alias("end")))
-    before = F.filter(matches(find["before"], TERM), lambda t: (t["start"] > 0) | (F.length(find["before"]) < NEARBY))
-    after = F.filter(matches(find["after"], TERM), lambda t: t["end"] < NEARBY)
-    last = let(before, lambda b: F.slice(b, F.greatest(F.size(b) - WORDS + 1, F.lit(1)), WORDS))
-    return F.concat(moved(last, find["start"] - F.length(find["before"])), moved(F.slice(after, 1, WORDS), find["end"]))
+def _terms(text: Column) -> Column:
+    """The different words of a text, in lower case."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(TERM), F.lit(0)), F.lower))
+
+
+def _sentences(text: Column, finds: Column) -> Column:
+    """Sentences that hold finds, as (sentence, entities); an entity is a kind and its lower-case value."""
+
+    def grouped(parts: Column, starts: Column) -> Column:
+        placed = F.transform(finds, lambda f: F.struct(
+            F.size(F.filter(starts, lambda at: at <= f["start"])).alias("number"),
+            F.concat_ws(":", f["kind"], F.lower(f["value"])).alias("entity")))
+        return let(placed, lambda held: F.transform(F.array_distinct(F.transform(held, lambda h: h["number"])), lambda n: F.struct(
+            F.get(parts, n - 1).alias("sentence"),
+            F.array_distinct(F.transform(F.filter(held, lambda h: h["number"] == n), lambda h: h["entity"])).alias("entities"))))
+
+    return let(F.split(text, SENTENCE_END), lambda parts: let(
+        totals_before(F.transform(parts, lambda p: F.length(p).cast("long"))), lambda starts: grouped(parts, starts)))
 
 
 def found(docs: DataFrame) -> DataFrame:
-    """docs with `finds`: an array of (kind, value, start, end, before, after), by kind and place; a null text has none."""
+    """docs with `finds`: an array of (kind, value, start, end), by kind and place; a null text has none."""
     text = F.coalesce(F.col("text"), F.lit(""))
     of_kind = lambda kind, pattern: F.transform(
         F.filter(matches(text, pattern), lambda m: _valid(kind, m["value"])),
-        lambda m: F.struct(F.lit(kind).alias("kind"), *(m[c].alias(c) for c in ("value", "start", "end", "before", "after"))))
+        lambda m: F.struct(F.lit(kind).alias("kind"), *(m[c].alias(c) for c in ("value", "start", "end"))))
     return docs.withColumn("finds", F.concat(*(of_kind(k, p) for k, p in PATTERNS.items())))
 
 
-def disclosing(rows: DataFrame, generalise: float = 0.6, remove: float = 0.9, least_contexts: int = 3) -> DataFrame:
+def disclosing(sentences: DataFrame, generalise: float = 0.6, remove: float = 0.9,
+               least_contexts: int = 3) -> DataFrame:
     """entity, term and kind ('term' or 'removed') where the term stands for the entity too often to stay.
 
-    An entity is a kind and its lower-case value.  Probabilities are shares of
-    all distinct surroundings in the corpus; a pair needs least_contexts of them.
+    sentences has a row number of the document, entities and terms.
+    Probabilities are shares of the documents with finds; a pair needs least_contexts
+    sentences with different words.
     """
-    contexts = cut(rows.select("entity", "terms", F.xxhash64("before", "after").alias("context"))
-                   .dropDuplicates(["entity", "context"]))
-    n = contexts.count()
-    pairs = contexts.select("entity", F.explode(F.array_distinct("terms.term")).alias("term"))
-    together = pairs.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("n_both"))
-    by_entity = contexts.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity")).where(F.col("n_entity") >= least_contexts)
-    by_term = together.groupBy("term").agg(F.sum("n_both").alias("n_term"))
+    each = sentences.select("row", F.explode("entities").alias("entity"), "terms", F.xxhash64("terms").alias("context"))
+    counts = lambda name: (F.countDistinct("row").alias(name), F.countDistinct("context").alias("n_contexts"))
+    often = F.col("n_contexts") >= least_contexts
+    by_entity = cut(each.groupBy("entity").agg(*counts("n_entity")).where(often).drop("n_contexts"))
+    together = cut(each.join(within(by_entity, 50_000), "entity").select("entity", "n_entity", "row", "context", F.explode("terms").alias("term"))
+                   .groupBy("entity", "n_entity", "term").agg(*counts("n_both")).where(often))
+    n = sentences.select("row").distinct().count()
+    words = sentences.select("row", F.explode("terms").alias("term")).distinct()
+    by_term = words.join(within(together.select("term").distinct(), 200_000), "term", "left_semi").groupBy("term").agg(
+        F.count(F.lit(1)).alias("n_term"))
     information = F.log(F.lit(float(max(n, 2))) / F.col("n_entity"))
     shared = F.log(F.col("n_both") * float(n) / (F.col("n_entity") * F.col("n_term")))
-    return (together.where(F.col("n_both") >= least_contexts).join(by_entity, "entity").join(by_term, "term")
+    return (together.join(by_term, "term")
             .withColumn("disclosure", shared / F.nullif(information, F.lit(0.0))).where(F.col("disclosure") >= generalise)
             .select("entity", "term", F.when(F.col("disclosure") >= remove, "removed").otherwise("term").alias("kind")))
 
 
 def with_spans(rows: DataFrame) -> DataFrame:
-    """Rows that have `finds` and `text_key`, with `spans`: all (kind, start, end), pattern finds first.
+    """Rows that have `finds` and `text`, with `spans`: all (kind, start, end), pattern finds first.
 
-    text_key tells texts apart; rows with equal texts get equal spans.
+    Rows without finds need no text.
     """
-    rows = cut(rows)
-    each = rows.where(F.size("finds") > 0).select("text_key", F.explode("finds").alias("find")).select(
-        "text_key", F.concat_ws(":", "find.kind", F.lower("find.value")).alias("entity"),
-        "find.before", "find.after", _terms(F.col("find")).alias("terms"))
-    each = cut(each)
-    beside = each.select("text_key", "entity", F.explode("terms").alias("t")).select("text_key", "entity", "t.*")
-    added = beside.join(disclosing(each), ["entity", "term"]).groupBy("text_key", "start", "end").agg(F.min("kind").alias("kind"))
-    added = cut(added.groupBy("text_key").agg(F.sort_array(F.collect_list(F.struct("kind", "start", "end"))).alias("added")))
+    rows = cut(rows.withColumn("row", F.monotonically_increasing_id()))
+    sentences = cut(rows.where(F.size("finds") > 0).select("row", F.explode(_sentences(F.col("text"), F.col("finds"))).alias("s"))
+                    .select("row", "s.entities", _terms(F.regexp_replace("s.sentence", PATTERNS["email"], " ")).alias("terms")))
+    held = sentences.select("row", F.explode("entities").alias("entity")).distinct()
+    of_kind = lambda kind: F.collect_set(F.when(F.col("kind") == kind, F.col("term"))).alias(kind)
+    told = cut(held.join(within(cut(disclosing(sentences)), 50_000), "entity").groupBy("row").agg(of_kind("removed"), of_kind("term")))
     base = F.transform("finds", lambda f: F.struct(f["kind"].alias("kind"), f["start"].alias("start"), f["end"].alias("end")))
-    return rows.join(within(added, 50_000), "text_key", "left").withColumn("spans", F.concat(
-        base, F.coalesce("added", F.array().cast("array<struct<kind: string, start: long, end: long>>")))).drop("added")
+    kind = lambda word: F.when(F.array_contains("removed", word), "removed").when(F.array_contains("term", word), "term")
+    words = F.transform(matches(F.col("text"), TERM), lambda w: F.struct(
+        kind(F.lower(w["value"])).alias("kind"), w["start"].alias("start"), w["end"].alias("end")))
+    added = F.filter(words, lambda w: w["kind"].isNotNull() & ~F.exists(
+        "finds", lambda f: (f["start"] < w["end"]) & (w["start"] < f["end"])))
+    return rows.join(within(told, 50_000), "row", "left").withColumn("spans", F.when(
+        F.col("removed").isNull(), base).otherwise(F.concat(base, F.sort_array(added)))).drop("row", "removed", "term")
 
 
 def _masked(text: Column, spans: Column) -> Column:
@@ -136,7 +152,7 @@ def _masked(text: Column, spans: Column) -> Column:
 def sanitised(docs: DataFrame) -> DataFrame:
     """docs with personal data and disclosing terms masked in `text`; other rows and columns stay as they are."""
     columns = docs.columns
-    rows = with_spans(found(docs).withColumn("text_key", F.sha2("text", 256)))
+    rows = with_spans(found(docs))
     return rows.withColumn("text", F.when(F.size("spans") > 0, _masked(F.col("text"), F.col("spans"))).otherwise(F.col("text"))
                            ).select(*columns)
 
@@ -144,7 +160,7 @@ def sanitised(docs: DataFrame) -> DataFrame:
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Number and places of personal data in every document, with the terms that disclose it."""
     docs = read_table(spark, folder, "documents")
-    rows = with_spans(found(docs).select("doc_id", F.sha2("text", 256).alias("text_key"), "finds"))
+    rows = with_spans(found(docs).select("doc_id", "finds", F.when(F.size("finds") > 0, F.col("text")).alias("text")))
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     count = lambda kind: F.size(F.filter("finds", lambda f: f["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return rows.select("doc_id", *(count(k) for k in PATTERNS), F.sha2(listed(F.col("finds")), 256).alias("base_sha256"),

@@ -62,6 +62,16 @@ def test_personal_data_is_masked_and_terms_beside_it_go(spark, docs):
     assert "Quint" not in kept[0] and "Zelda" not in kept[0] and kept[10] == "words stand by [EMAIL] here"
 
 
+def test_disclosing_terms_go_everywhere_in_texts_that_hold_the_find(spark):
+    # Made up: a name with a two-letter part, far from its address and in another sentence.
+    rows = [(i, f"Bo Quint is known for {w} and sends long letters by mail from zq@home.test today. Ask Quint or bo.")
+            for i, w in enumerate(["tea", "rice", "milk", "salt", "corn"])]
+    rows += [(10 + i, f"It is known for long letters and sends mail by and from today at x{i}@w.test. Ask or wait.") for i in range(40)]
+    kept = {r.doc_id: r.text for r in privacy.sanitised(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert kept[0] == "  is known for tea and sends long letters by mail from [EMAIL] today. Ask  or ."
+    assert kept[10] == "It is known for long letters and sends mail by and from today at [EMAIL]. Ask or wait."
+
+
 def test_licences_are_named_and_quoted(docs):
     row = {r.doc_id: r for r in licences.scanned(docs).collect()}[8]
     assert [tuple(p) for p in row.phrases] == [(3, "mit")] and max(s.share for s in row.spans) == 1.0
