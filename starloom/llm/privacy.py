@@ -3,7 +3,8 @@
 E-mail addresses, IP addresses, card numbers and phone numbers are found by
 pattern and checked.  Masking them is not always enough: a name that stands in
 one sentence with the same address again and again still reveals it.  So the
-words of every sentence with a find are counted.  A word's pointwise mutual information with a find, as a share of the
+words of every sentence with a find are counted, there and over the whole
+corpus.  A word's pointwise mutual information with a find, as a share of the
 find's own information, tells how far the word discloses it.  Beyond one
 threshold the word is generalised, beyond a higher one it is removed, wherever
 it stands in a text that holds the find.
@@ -89,12 +90,12 @@ def found(docs: DataFrame) -> DataFrame:
     return docs.withColumn("finds", F.concat(*(of_kind(k, p) for k, p in PATTERNS.items())))
 
 
-def disclosing(sentences: DataFrame, generalise: float = 0.6, remove: float = 0.9,
+def disclosing(sentences: DataFrame, docs: DataFrame, generalise: float = 0.6, remove: float = 0.9,
                least_contexts: int = 3) -> DataFrame:
     """entity, term and kind ('term' or 'removed') where the term stands for the entity too often to stay.
 
     sentences has a row number of the document, entities and terms.
-    Probabilities are shares of the documents with finds; a pair needs least_contexts
+    Probabilities are shares of all documents; a pair needs least_contexts
     sentences with different words.
     """
     each = sentences.select("row", F.explode("entities").alias("entity"), "terms", F.xxhash64("terms").alias("context"))
@@ -103,8 +104,8 @@ def disclosing(sentences: DataFrame, generalise: float = 0.6, remove: float = 0.
     by_entity = cut(each.groupBy("entity").agg(*counts("n_entity")).where(often).drop("n_contexts"))
     together = cut(each.join(within(by_entity, 50_000), "entity").select("entity", "n_entity", "row", "context", F.explode("terms").alias("term"))
                    .groupBy("entity", "n_entity", "term").agg(*counts("n_both")).where(often))
-    n = sentences.select("row").distinct().count()
-    words = sentences.select("row", F.explode("terms").alias("term")).distinct()
+    n = docs.count()
+    words = docs.select(F.explode(_terms(F.col("text"))).alias("term"))
     by_term = words.join(within(together.select("term").distinct(), 200_000), "term", "left_semi").groupBy("term").agg(
         F.count(F.lit(1)).alias("n_term"))
     information = F.log(F.lit(float(max(n, 2))) / F.col("n_entity"))
@@ -114,17 +115,17 @@ def disclosing(sentences: DataFrame, generalise: float = 0.6, remove: float = 0.
             .select("entity", "term", F.when(F.col("disclosure") >= remove, "removed").otherwise("term").alias("kind")))
 
 
-def with_spans(rows: DataFrame) -> DataFrame:
+def with_spans(rows: DataFrame, docs: DataFrame) -> DataFrame:
     """Rows that have `finds` and `text`, with `spans`: all (kind, start, end), pattern finds first.
 
-    Rows without finds need no text.
+    Rows without finds need no text.  docs has the texts of the whole corpus.
     """
     rows = cut(rows.withColumn("row", F.monotonically_increasing_id()))
     sentences = cut(rows.where(F.size("finds") > 0).select("row", F.explode(_sentences(F.col("text"), F.col("finds"))).alias("s"))
                     .select("row", "s.entities", _terms(F.regexp_replace("s.sentence", PATTERNS["email"], " ")).alias("terms")))
     held = sentences.select("row", F.explode("entities").alias("entity")).distinct()
     of_kind = lambda kind: F.collect_set(F.when(F.col("kind") == kind, F.col("term"))).alias(kind)
-    told = cut(held.join(within(cut(disclosing(sentences)), 50_000), "entity").groupBy("row").agg(of_kind("removed"), of_kind("term")))
+    told = cut(held.join(within(cut(disclosing(sentences, docs)), 50_000), "entity").groupBy("row").agg(of_kind("removed"), of_kind("term")))
     base = F.transform("finds", lambda f: F.struct(f["kind"].alias("kind"), f["start"].alias("start"), f["end"].alias("end")))
     kind = lambda word: F.when(F.array_contains("removed", word), "removed").when(F.array_contains("term", word), "term")
     words = F.transform(matches(F.col("text"), TERM), lambda w: F.struct(
@@ -152,7 +153,7 @@ def _masked(text: Column, spans: Column) -> Column:
 def sanitised(docs: DataFrame) -> DataFrame:
     """docs with personal data and disclosing terms masked in `text`; other rows and columns stay as they are."""
     columns = docs.columns
-    rows = with_spans(found(docs))
+    rows = with_spans(found(docs), docs)
     return rows.withColumn("text", F.when(F.size("spans") > 0, _masked(F.col("text"), F.col("spans"))).otherwise(F.col("text"))
                            ).select(*columns)
 
@@ -160,7 +161,7 @@ def sanitised(docs: DataFrame) -> DataFrame:
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Number and places of personal data in every document, with the terms that disclose it."""
     docs = read_table(spark, folder, "documents")
-    rows = with_spans(found(docs).select("doc_id", "finds", F.when(F.size("finds") > 0, F.col("text")).alias("text")))
+    rows = with_spans(found(docs).select("doc_id", "finds", F.when(F.size("finds") > 0, F.col("text")).alias("text")), docs)
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     count = lambda kind: F.size(F.filter("finds", lambda f: f["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return rows.select("doc_id", *(count(k) for k in PATTERNS), F.sha2(listed(F.col("finds")), 256).alias("base_sha256"),

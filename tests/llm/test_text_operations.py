@@ -72,6 +72,14 @@ def test_disclosing_terms_go_everywhere_in_texts_that_hold_the_find(spark):
     assert kept[10] == "It is known for long letters and sends mail by and from today at [EMAIL]. Ask or wait."
 
 
+def test_words_common_in_the_corpus_stay_beside_a_find(spark):
+    # Made up: "harbour" stands beside one address only, but in many other texts too.
+    rows = [(i, f"{w} harbour zq@home.test") for i, w in enumerate(["tea", "rice", "milk", "salt", "corn"])]
+    rows += [(10 + i, f"{c}{c} ship@{c}.test") for i, c in enumerate("abcdefghij")] + [(50 + i, "The harbour was calm.") for i in range(200)]
+    kept = {r.doc_id: r.text for r in privacy.sanitised(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert kept[0] == "tea harbour [EMAIL]"
+
+
 def test_licences_are_named_and_quoted(docs):
     row = {r.doc_id: r for r in licences.scanned(docs).collect()}[8]
     assert [tuple(p) for p in row.phrases] == [(3, "mit")] and max(s.share for s in row.spans) == 1.0
