@@ -14,11 +14,23 @@ from pyspark.sql import functions as F
 
 from starloom.llm import bpe, decontaminate, near_duplicates, privacy, quality
 from starloom.llm.native import read_table, within
-from starloom.operators.lineage import scratch_path
+from starloom.operators.lineage import cut, scratch_path
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(within(ids.select("doc_id").distinct(), near_duplicates.MOST_BROADCAST), "doc_id", "left_anti")
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """docs with a number of its own for every row, in `row`; written, so that the numbers stay."""
+    path = scratch_path(spark, "numbered-documents")
+    docs.withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _by_row(numbered: DataFrame) -> DataFrame:
+    """Texts with their row number as doc_id, as a doc_id can stand for several texts."""
+    return numbered.select(F.col("row").alias("doc_id"), "text")
+
+
+def _without(numbered: DataFrame, rows: DataFrame) -> DataFrame:
+    return numbered.join(within(rows.select("row").distinct(), near_duplicates.MOST_BROADCAST), "row", "left_anti")
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -27,13 +39,21 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates, and all documents that have none."""
-    return _without(docs, near_duplicates.grouped(docs).where("NOT kept")).select(*docs.columns)
+    """The document with the smallest doc_id of each group of near duplicates, and all documents that have none."""
+    numbered = _numbered(spark, docs)
+    groups = near_duplicates.grouped(_by_row(numbered)).withColumnRenamed("doc_id", "row")
+    shared = groups.where("NOT kept").select("component_id").distinct()
+    members = cut(groups.join(within(shared, near_duplicates.MOST_BROADCAST), "component_id", "left_semi")
+                  .select("row", "component_id").join(numbered.select("row", "doc_id"), "row"))
+    first = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "row")).alias("first")).select("first.row")
+    return _without(numbered, cut(members.join(first, "row", "left_anti"))).select(*docs.columns)
 
 
 def unleaked_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that give away no question of the folder's `benchmark` table."""
-    return _without(docs, decontaminate.leaks(docs, read_table(spark, folder, "benchmark"))).select(*docs.columns)
+    numbered = _numbered(spark, docs)
+    found = decontaminate.leaks(_by_row(numbered), read_table(spark, folder, "benchmark"))
+    return _without(numbered, found.withColumnRenamed("doc_id", "row")).select(*docs.columns)
 
 
 def sanitised_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

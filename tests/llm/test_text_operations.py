@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from starloom.llm import (bpe, decontaminate, licences, near_duplicates, preferences, privacy, quality, sharding,
                           token_store, toxicity)
 
@@ -187,6 +188,17 @@ def test_near_duplicates_match_brute_force(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_rows_that_share_an_id_are_removed_one_by_one(spark, scratch):
+    one, two, asked = (" ".join(f"{c}{i}" for i in range(30)) for c in "abc")
+    docs = spark.createDataFrame([(5, one), (1, one), (1, two), (2, two), (2, asked), (3, asked[:50]), (4, two), (4, two)],
+                                 "doc_id long, text string")
+    left = corpus_pipeline.distinct_documents(spark, docs, scratch)
+    assert sorted(map(tuple, left.collect())) == [(1, one), (1, two), (2, asked), (3, asked[:50])]
+    spark.createDataFrame([(1, two)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    assert sorted(map(tuple, corpus_pipeline.unleaked_documents(spark, left, scratch).collect())) == [
+        (1, one), (2, asked), (3, asked[:50])]
+
+
 def test_label_chain_on_held_out_rows():
     # Made-up texts in which one word decides.
     rng = np.random.default_rng(1)
