@@ -28,53 +28,63 @@ from starloom.operators.lineage import cut
 
 #: Lower-cases A-Z, and turns every character that ends a piece of text into a line feed.
 PLAIN = bytes(10 if b in b".,;:!?\n\v\f\r" else b + 32 if 65 <= b <= 90 else b for b in range(256))
-#: Bits in the table of frequent phrases (16 MB), and characters of text counted together.
+#: Bits in the table of frequent phrases (16 MB), and characters of text coded together.
 BITS, STRETCH = 1 << 27, 4_000_000
+#: Runs that a task counts before it hands them on.
+MOST_HELD = 1 << 22
 LONGEST = 4
+#: Shards are mined by keys of 44 bits of a run's code, which take less room in shuffles, and 4 that tell the shard.
+DROPPED_BITS, SHARD_BITS = np.uint64(20), np.uint64(4)
 
 
 class Runs:
-    """The runs of one to four words inside the pieces of some texts, as codes that hold the language too."""
+    """The runs of words inside the pieces of some texts, as codes that hold the language too."""
 
     def __init__(self, texts: list[str], langs: np.ndarray, shards: np.ndarray):
         encoded = [t.encode() for t in texts]
         self.data = b"\n".join(encoded).translate(PLAIN)
-        words, self.starts, self.ends = coded_words(self.data)
+        self.words, self.starts, self.ends = coded_words(self.data)
         text_ends = np.cumsum([len(t) + 1 for t in encoded])
         self.text = np.searchsorted(text_ends, self.starts, side="right")
         self.piece = np.searchsorted(np.flatnonzero(np.frombuffer(self.data, np.uint8) == 10), self.starts)
-        self.shard = shards[self.text]
-        lang = mixed(langs.view(np.uint64))[self.text]
-        self.codes = [mixed(coded_runs(words, n) ^ lang[:max(0, len(words) - n + 1)]) for n in range(1, LONGEST + 1)]
+        self.lang, self.shard = mixed(langs.view(np.uint64))[self.text], shards.astype(np.uint64)[self.text]
 
-    def whole(self, n: int) -> np.ndarray:
-        """Whether each run of n words stays inside one piece."""
-        return self.piece[:len(self.codes[n - 1])] == self.piece[n - 1:]
+    def codes(self, n: int) -> np.ndarray:
+        runs = coded_runs(self.words, n)
+        return mixed(runs ^ self.lang[:len(runs)])
 
+    def keys(self, n: int) -> np.ndarray:
+        codes = self.codes(n)
+        return codes >> DROPPED_BITS << SHARD_BITS | self.shard[:len(codes)]
 
-def _places(codes: np.ndarray, shards: np.ndarray | int) -> np.ndarray:
-    """Each code's bit in the table; a shard has its own order of the bits."""
-    return ((codes ^ (shards * np.uint64(0x9E3779B97F4A7C15))) & np.uint64(BITS - 1)).astype(np.int64)
+    def whole(self, n: int) -> np.ndarray:
+        """Whether each run of n words stays inside one piece."""
+        return self.piece[:max(0, len(self.piece) - n + 1)] == self.piece[n - 1:]
 
 
-def _held(table: np.ndarray, places: np.ndarray) -> np.ndarray:
-    return table[places >> 6] >> (places & 63).astype(np.uint64) & np.uint64(1) == 1
+def _held(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether each key's bit is set."""
+    places = keys & np.uint64(BITS - 1)
+    return table[(places >> np.uint64(6)).astype(np.int64)] >> (places & np.uint64(63)) & np.uint64(1) == 1
 
 
-def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[Runs]:
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Runs, pa.Array]]:
+    """The runs of neighbouring texts, and the texts' languages."""
     for batch in batches:
-        texts, langs, shards = batch["text"].to_pylist(), batch["lang_code"].to_numpy(), batch["shard"].to_numpy()
-        at, size = 0, 0
-        for i, text in enumerate(texts, 1):
-            size += len(text)
-            if size >= STRETCH or i == len(texts):
-                yield Runs(texts[at:i], langs[at:i], shards[at:i].astype(np.uint64))
-                at, size = i, 0
-
-
-def _bit_table(codes: DataFrame, place: str) -> np.ndarray:
-    """The bits of all places; at most 16 MB, however many codes there are."""
-    longs = codes.selectExpr(f"{place} AS place").groupBy(F.expr("place div 64").alias("at")).agg(
+        langs, shards = batch["lang_code"].to_numpy(), batch["shard"].to_numpy()
+        at, size, texts = 0, 0, []
+        for i, text in enumerate(batch["text"], 1):
+            texts.append(text.as_py())
+            size += len(texts[-1])
+            if size >= STRETCH or i == len(langs):
+                yield Runs(texts, langs[at:i], shards[at:i]), batch["lang"][at:i]
+                at, size, texts = i, 0, []
+
+
+def _bit_table(keys: DataFrame) -> np.ndarray:
+    """The bits of all keys; at most 16 MB, however many keys there are."""
+    places = keys.select(F.col("key").bitwiseAND(BITS - 1).alias("place"))
+    longs = places.groupBy(F.expr("place div 64").alias("at")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(place % 64 AS int))")).alias("bits")).toArrow()
     table = np.zeros(BITS // 64, np.uint64)
     table[longs["at"].to_numpy()] = longs["bits"].to_numpy().view(np.uint64)
@@ -82,70 +92,73 @@ def _bit_table(codes: DataFrame, place: str) -> np.ndarray:
 
 
 def _frequent_in_shards(docs: DataFrame, lengths: range, shorter: np.ndarray | None, support: int) -> DataFrame:
-    """shard, code and place of runs that one shard holds `support` times; shorter says which parts are frequent."""
+    """key and n of runs that one shard holds `support` times; shorter says which runs are, of one word less than the shortest."""
     table = None if shorter is None else docs.sparkSession.sparkContext.broadcast(shorter)
 
+    def counted(held: list[np.ndarray]) -> pa.RecordBatch:
+        keys, counts = np.unique(np.concatenate(held or [np.empty(0, np.uint64)]), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts, pa.int64())], ["key", "n"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for runs in _stretches(batches):
+        held, part = [], lengths[0] - 1
+        for runs, _ in _stretches(batches):
+            frequent = _held(table.value, runs.keys(part)) if part else None
             for n in lengths:
                 wanted = runs.whole(n)
-                if table is not None:
-                    part = lengths[0] - 1
-                    frequent = _held(table.value, _places(runs.codes[part - 1], runs.shard[:len(runs.codes[part - 1])]))
-                    for i in range(n - part + 1):
-                        wanted = wanted & frequent[i:i + len(wanted)]
-                codes, shards = runs.codes[n - 1][wanted], runs.shard[:len(wanted)][wanted]
-                for shard in np.unique(shards):
-                    found, counts = np.unique(codes[shards == shard], return_counts=True)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(found), shard, np.int32)), pa.array(found.view(np.int64)), pa.array(counts)],
-                        ["shard", "code", "n"])
-
-    counts = docs.mapInArrow(count, "shard int, code long, n long").groupBy("shard", "code").agg(F.sum("n").alias("n"))
-    return cut(counts.where(F.col("n") >= support).select("shard", "code"))
-
-
-def frequent(docs: DataFrame, support: int = 30, shards: int = 5) -> DataFrame:
+                for i in range(n - part + 1 if part else 0):
+                    wanted = wanted & frequent[i:i + len(wanted)]
+                held.append(runs.keys(n)[wanted])
+            if sum(map(len, held)) >= MOST_HELD:
+                yield counted(held)
+                held = []
+        yield counted(held)
+
+    counts = docs.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    return cut(counts.where(F.col("n") >= support))
+
+
+def _candidates(found: DataFrame, support: int, local: int, shards: int) -> DataFrame:
+    """Keys without shard that can reach the support, as a shard that didn't find a phrase holds it local - 1 times at most."""
+    most = F.sum("n") + (local - 1) * (F.lit(shards) - F.count(F.lit(1)))
+    return found.groupBy(F.shiftrightunsigned("key", int(SHARD_BITS)).alias("key")).agg(most.alias("most")).where(
+        F.col("most") >= support)
+
+
+def frequent(docs: DataFrame, support: int = 30, shards: int = 2) -> DataFrame:
     """lang, phrase, size (in words) and n of every phrase of up to four words that stands `support` times or more.
 
     The row with the phrase '' holds the number of all words of a language.
     docs has text and lang; other columns don't matter.  A null text has no
-    words, and a null lang is 'und'.  Repeated rows count each time.
+    words, and a null lang is 'und'.  Repeated rows count each time.  There can
+    be up to 16 shards; the fewer, the fewer phrases pass that are rare elsewhere.
     """
     send_package(docs.sparkSession)
     named = docs.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit("und")).alias("lang"))
     coded = named.select("text", "lang", F.xxhash64("lang").alias("lang_code"),
                          F.pmod(F.xxhash64("text"), F.lit(shards)).cast("int").alias("shard"))
-    local, found, table = -(-support // shards), [], None
-    # A shard's code moves its place in the table just as in _places: an exclusive or of the lowest bits.
-    own = f"(code ^ (shard * {0x9E3779B97F4A7C15 % BITS}L)) & {BITS - 1}L"
-    for lengths in (range(1, 2), range(2, 3), range(3, LONGEST + 1)):
-        found.append(_frequent_in_shards(coded, lengths, table, local))
-        table = _bit_table(found[-1], own) if lengths[-1] < LONGEST else None
-    union = found[0].unionByName(found[1]).unionByName(found[2])
-    candidates = docs.sparkSession.sparkContext.broadcast(_bit_table(union, f"code & {BITS - 1}L"))
+    local = -(-support // shards)
+    words = _frequent_in_shards(coded, range(1, 2), None, local)
+    pairs = _frequent_in_shards(coded, range(2, 3), _bit_table(words), local)
+    longer = _frequent_in_shards(coded, range(3, LONGEST + 1), _bit_table(pairs), local)
+    found = words.unionByName(pairs).unionByName(longer)
+    candidates = docs.sparkSession.sparkContext.broadcast(_bit_table(_candidates(found, support, local, shards)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            names = dict(zip(batch["lang_code"].to_pylist(), batch["lang"].to_pylist(), strict=True))
-            for lang, runs in ((lang, runs) for lang in names for runs in _stretches([batch.filter(
-                    pa.array(batch["lang_code"].to_numpy() == lang))])):
-                phrases, sizes, counts = [""], [0], [len(runs.starts)]
-                for n in range(1, LONGEST + 1):
-                    codes = runs.codes[n - 1]
-                    at = np.flatnonzero(runs.whole(n) & _held(candidates.value, _places(codes, np.uint64(0))))
-                    _, first, times = np.unique(codes[at], return_index=True, return_counts=True)
-                    spans = zip(runs.starts[at[first]].tolist(), runs.ends[at[first] + n - 1].tolist(), strict=True)
-                    phrases += [b" ".join(runs.data[a:b].split()).decode() for a, b in spans]
-                    sizes += [n] * len(first)
-                    counts += times.tolist()
-                yield pa.RecordBatch.from_arrays([pa.array([names[lang]] * len(phrases)), pa.array(phrases),
-                                                  pa.array(sizes, pa.int32()), pa.array(counts, pa.int64())],
-                                                 ["lang", "phrase", "size", "n"])
-
-    counts = coded.mapInArrow(count, "lang string, phrase string, size int, n long").groupBy("lang", "phrase", "size").agg(
-        F.sum("n").alias("n"))
-    return cut(counts.where((F.col("n") >= support) | (F.col("size") == 0)))
+        for runs, langs in _stretches(batches):
+            for n in range(LONGEST + 1):
+                # Length 0 stands for all words of a language.
+                codes = runs.codes(n) if n else runs.lang
+                at = np.flatnonzero(runs.whole(n) & _held(candidates.value, codes >> DROPPED_BITS)) if n else np.arange(len(codes))
+                _, first, times = np.unique(codes[at], return_index=True, return_counts=True)
+                first = at[first]
+                spans = zip(runs.starts[first].tolist(), runs.ends[first + n - 1].tolist(), strict=True)
+                phrases = [b" ".join(runs.data[a:b].split()).decode() for a, b in spans] if n else [""] * len(first)
+                yield pa.RecordBatch.from_arrays([langs.take(pa.array(runs.text[first])), pa.array(phrases, pa.string()),
+                                                  pa.array(times, pa.int64())], ["lang", "phrase", "n"])
+
+    counts = coded.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    size = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
+    return cut(counts.withColumn("size", size).where((F.col("n") >= support) | (F.col("size") == 0)))
 
 
 def collocations(counts: DataFrame, most: int = 2000, covered: int = 80) -> DataFrame:
