@@ -13,17 +13,19 @@ is computed set-wise:
   group).  Stored keys only grow, so once a key is refused every later
   candidate with that key is refused too; each group therefore only needs the
   first candidate of each distinct hash key.
-* In rounds, each unresolved group offers its earliest remaining candidate.
-  It is refused when its hash key is stored (before or from an earlier round),
-  accepted when it is the earliest remaining candidate of that key, refused
-  when that earliest one is another group's offer accepted in the same round,
-  and otherwise waits.  The globally earliest remaining candidate is always
-  decided, so the loop ends; ordinary data needs one round, because for most
-  dimensions the hash key is a function of the natural key.
-
-Every step is an aggregation with map-side partial aggregation or an
-equi-join, so a hot natural key (one email on a third of all rows) never
-lands in one task.
+* Candidates whose hash key is stored already are refused at once.
+* In rounds, each unresolved group offers its earliest remaining candidate,
+  which inserts if it is also the earliest remaining one of its hash key.  Then
+  all candidates of groups that inserted, and all candidates of other groups
+  with the keys taken, leave together, however many there are.  The earliest
+  remaining candidate of all always inserts, so the loop ends; ordinary data
+  needs one round, because for most dimensions the hash key is a function of
+  the natural key.
+
+Every step is an aggregation with map-side partial aggregation, or a join of
+its results: one row for each natural key and hash key.  Only refused candidates
+are looked up among all rows, by both keys, so a hot natural key (one email on a
+third of all rows) never lands in one task.
 """
 
 from __future__ import annotations
@@ -71,45 +73,27 @@ def _gid(dim: Dimension, parts: list[Column], has_null: Column, s: Column) -> Co
 def resolve_inserts(fresh: DataFrame, stored_keys: DataFrame) -> DataFrame:
     """Which groups insert, with which key, at which seq.
 
-    fresh: t (table), gid, seq, key of valid candidates that match no stored
-    natural key.  stored_keys: t, key of every stored row.  Returns t, gid,
-    key, seq of inserts.  Hash keys compete only within a table.
+    fresh: t (table), gid, key and the first seq of valid candidates that match
+    no stored natural key.  stored_keys: t, key of every stored row.  Returns
+    t, gid, key, seq of inserts.  Hash keys compete only within a table.
     """
-    remaining = fresh.groupBy("t", "gid", "key").agg(F.min("seq").alias("seq"))
-    taken = stored_keys.select("t", "key").distinct()
-    accepted_parts: list[DataFrame] = []
+    remaining = fresh.join(stored_keys, ["t", "key"], "left_anti")
+    inserts: list[DataFrame] = []
     while True:
-        heads = (remaining.groupBy("t", "gid")
-                 .agg(F.min(F.struct("seq", "key")).alias("h"), F.count(F.lit(1)).alias("n"))
-                 .select("t", "gid", F.col("h.seq").alias("seq"), F.col("h.key").alias("key"), "n"))
-        key_min = remaining.groupBy("t", "key").agg(F.min("seq").alias("mseq"))
-        min_is_head = heads.select("t", "key", F.col("seq").alias("mseq"),
-                                   F.lit(True).alias("min_is_head"))
-        key_info = key_min.join(min_is_head, ["t", "key", "mseq"], "left")
-        status = (F.when(F.col("taken").isNotNull(), F.lit("refuse"))
-                  .when(F.col("seq") == F.col("mseq"), F.lit("accept"))
-                  .when(F.col("min_is_head").isNotNull(), F.lit("refuse"))
-                  .otherwise(F.lit("wait")))
+        heads = remaining.groupBy("t", "gid").agg(F.min(F.struct("seq", "key")).alias("h")).select("t", "gid", "h.*")
+        firsts = remaining.groupBy("t", "key").agg(F.min("seq").alias("first"))
         # Each round is materialized to the shared checkpoint folder, so plans
         # stay short however many rounds run and a lost executor costs a round.
-        decided = cut(heads.join(key_info, ["t", "key"])
-                     .join(taken.withColumn("taken", F.lit(True)), ["t", "key"], "left")
-                     .select("t", "gid", "key", "seq", "n", status.alias("status")))
-        accepted = decided.where(F.col("status") == "accept").select("t", "gid", "key", "seq")
-        accepted_parts.append(accepted)
-        # Another round is needed only if a head waits, or a refused head's
-        # group still has candidates with other keys.
-        more = decided.where((F.col("status") == "wait")
-                            | ((F.col("status") == "refuse") & (F.col("n") > 1)))
-        if more.isEmpty():
+        offers = cut(heads.join(firsts, ["t", "key"]).withColumn("inserts", F.col("seq") == F.col("first")))
+        won = offers.where("inserts").select("t", "gid", "key", "seq")
+        inserts.append(won)
+        if offers.where("NOT inserts").isEmpty():
             break
-        refused = decided.where(F.col("status") == "refuse").select("gid", "seq")
-        taken = taken.unionByName(accepted.select("t", "key"))
-        remaining = cut(remaining.join(accepted.select("gid"), "gid", "left_anti")
-                        .join(refused, ["gid", "seq"], "left_anti"))
-    if len(accepted_parts) == 1:
-        return accepted_parts[0]
-    return cut(reduce(DataFrame.unionByName, accepted_parts))
+        remaining = cut(remaining.join(won.select("gid"), "gid", "left_anti")
+                        .join(won.select("t", "key"), ["t", "key"], "left_anti"))
+        if remaining.isEmpty():
+            break
+    return reduce(DataFrame.unionByName, inserts)
 
 
 def merge_dimensions(valid: dict[str, DataFrame], stored: dict[str, DataFrame],
@@ -119,61 +103,55 @@ def merge_dimensions(valid: dict[str, DataFrame], stored: dict[str, DataFrame],
     valid and stored map table names to DataFrames.  Returns per table a dict:
       table      - the whole dimension after the merge
       new_rows   - rows inserted by these candidates
-      changed    - for overwrite dimensions, stored rows whose attributes changed
+      changed    - stored rows whose attributes now differ, as they are now
       collisions - seq, row_key of candidates refused because their key was taken
     """
-    # Only the first candidate of each (group, hash key) pair can insert, so
-    # candidates are reduced to those pairs (map-side) before meeting the
-    # stored groups; the full candidate set is joined once, for collisions.
     fresh_parts, stored_key_parts, cand = [], [], {}
     for dim in dims:
-        cols = dim.column_names
-        c = valid[dim.table].select("seq", *cols).withColumn("gid", group_id(dim))
+        c = valid[dim.table].select("seq", *dim.column_names).withColumn("gid", group_id(dim))
         cand[dim.table] = c
-        s = stored[dim.table].select(*cols)
+        s = stored[dim.table].select(*dim.column_names)
         stored_gids = s.select(stored_group_id(dim).alias("gid")).where(F.col("gid").isNotNull())
         firsts = c.groupBy("gid", F.col(dim.key).alias("key")).agg(F.min("seq").alias("seq"))
         fresh_parts.append(firsts.join(stored_gids, "gid", "left_anti")
                            .select(F.lit(dim.table).alias("t"), "gid", "seq", "key"))
         stored_key_parts.append(s.select(F.lit(dim.table).alias("t"), F.col(dim.key).alias("key")))
-    fresh = reduce(DataFrame.unionByName, fresh_parts)
+    fresh = cut(reduce(DataFrame.unionByName, fresh_parts))
     inserts = resolve_inserts(fresh, reduce(DataFrame.unionByName, stored_key_parts))
-    # Per group that matched no stored row: the seq of its insert, NULL if none.
-    fresh_groups = (fresh.select("gid").distinct()
-                    .join(inserts.select("gid", F.col("seq").alias("ins_seq")), "gid", "left"))
+    # Refused: every candidate of a fresh group before its insert, or all of
+    # them when the group never inserts.
+    refused = cut(fresh.join(inserts.select("gid", F.col("seq").alias("inserted")), "gid", "left")
+                  .where(F.col("inserted").isNull() | (F.col("seq") < F.col("inserted")))
+                  .select("t", "gid", "key", "inserted"))
     out = {}
     for dim in dims:
         out[dim.table] = _assemble(dim, cand[dim.table], stored[dim.table].select(*dim.column_names),
                                    inserts.where(F.col("t") == dim.table).drop("t"))
-        # Refused: every candidate of a fresh group before its insert, or all
-        # of them when the group never inserts.
+        pairs = refused.where(F.col("t") == dim.table).select("gid", F.col("key").alias(dim.key), "inserted")
         out[dim.table]["collisions"] = (
-            cand[dim.table].join(fresh_groups, "gid")
-            .where(F.col("ins_seq").isNull() | (F.col("seq") < F.col("ins_seq")))
+            cand[dim.table].select("seq", "gid", dim.key).join(pairs, ["gid", dim.key])
+            .where(F.col("inserted").isNull() | (F.col("seq") < F.col("inserted")))
             .select("seq", F.col(dim.key).alias("row_key")))
     return out
 
 
 def _assemble(dim: Dimension, cand: DataFrame, stored: DataFrame, inserts: DataFrame) -> dict:
-    spark = cand.sparkSession
     cols = dim.column_names
     attrs = [c for c in cols if c != dim.key]
+    inserted = inserts.select("gid", F.col("key").alias(dim.key))
     if dim.policy == "overwrite":
-        last = cand.groupBy("gid").agg(F.max_by(F.struct(*attrs), "seq").alias("last"))
-        new_rows = (inserts.select("gid", F.col("key").alias(dim.key))
-                    .join(last, "gid")
-                    .select(dim.key, *[F.col(f"last.{a}").alias(a) for a in attrs]))
-        joined = stored.withColumn("gid", stored_group_id(dim)).join(last, "gid", "left")
-        updated = joined.select(
-            dim.key,
-            *[F.when(F.col("last").isNotNull(), F.col(f"last.{a}")).otherwise(F.col(a)).alias(a)
-              for a in attrs],
-            F.col("last").isNotNull().alias("_changed"),
-        )
-        changed = updated.where("_changed").drop("_changed")
-        table = updated.drop("_changed").unionByName(new_rows)
+        last = cand.groupBy("gid").agg(F.max_by(F.struct(*attrs), "seq").alias("row"))
+        new_rows = inserted.join(last, "gid").select(dim.key, "row.*")
+        found = stored.select(stored_group_id(dim).alias("gid"), dim.key, F.struct(*attrs).alias("old"))
+        changed = (found.join(last, "gid").where(~F.col("old").eqNullSafe(F.col("row")))
+                   .select(dim.key, "row.*"))
+        now = found.join(last, "gid", "left").select(dim.key, F.coalesce("row", "old").alias("row"))
+        table = now.select(dim.key, "row.*").unionByName(new_rows)
     else:
-        new_rows = inserts.join(cand, ["gid", "seq"]).select(*cols)
-        changed = spark.createDataFrame([], stored.schema)
+        # The first row of each pair of keys travels inside the aggregation, so
+        # only one row for each pair is shuffled, not every candidate.
+        first = cand.groupBy("gid", dim.key).agg(F.min_by(F.struct(*attrs), "seq").alias("row"))
+        new_rows = inserted.join(first, ["gid", dim.key]).select(dim.key, "row.*")
+        changed = stored.limit(0)
         table = stored.unionByName(new_rows)
     return {"table": table, "new_rows": new_rows, "changed": changed}

@@ -94,10 +94,10 @@ def fact_sql() -> tuple[list[str], str]:
     return stored, reason
 
 
-def conform_fact(keyed: DataFrame) -> DataFrame:
-    """Stored fact rows with reject_reason, from kept messages with their keys."""
+def valid_facts(keyed: DataFrame, *also: str) -> DataFrame:
+    """The facts that the warehouse stores, from kept messages with their keys, and other columns named in also."""
     stored, reason = fact_sql()
-    return keyed.selectExpr("seq", *stored, f"{reason} AS reject_reason")
+    return keyed.where(f"{reason} IS NULL").selectExpr("seq", *also, *stored)
 
 
 def missing_fact_keys(keyed: DataFrame) -> DataFrame:
