@@ -34,9 +34,6 @@ INT_MEASURES = {"sale_quantity": "smallint", "product_reviews": "int", "product_
 # Decimal measures and the (precision, scale) each is stored as.
 DECIMAL_MEASURES = {"sale_total_price": (12, 2), "product_price": (12, 2), "product_rating": (3, 1)}
 
-MEASURE_FIELDS = ("sale_quantity", "sale_total_price", "product_price",
-                  "product_rating", "product_reviews", "product_quantity")
-
 
 @dataclass(frozen=True)
 class Column:
@@ -176,9 +173,6 @@ ACTIONS = {d.table: d.action for d in DIMENSIONS} | {FACT_TABLE: "append"}
 WAREHOUSE_TABLES = ("dim_customer", "dim_seller", "dim_store", "dim_supplier",
                     "dim_product", "dim_pet", "dim_date", FACT_TABLE)
 
-# Reasons a write attempt is refused, in the order they are tested.
-REJECT_REASONS = ("too_long", "bad_value", "out_of_range", "missing_key", "key_collision")
-
 
 def fact_ddl() -> str:
     return ", ".join(f"{n} {t}" for n, t in FACT_COLUMNS)

@@ -7,16 +7,11 @@ a pet type and the date row a parseable sale date.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions import sql
-from starloom.model import (
-    CUSTOMER, DATE, DIMENSIONS, FACT_KEYS, FACT_TABLE, PET, PRODUCT, ROUTE_ORDER, SELLER,
-    STORE, SUPPLIER, Dimension,
-)
+from starloom.model import DIMENSIONS, FACT_KEYS, FACT_TABLE, ROUTE_ORDER, Dimension
 
 
 def with_keys(fields: DataFrame) -> DataFrame:
@@ -86,15 +81,3 @@ def route_rows(keyed: DataFrame, key_column=lambda dim: dim.key) -> DataFrame:
     exploded = keyed.selectExpr("seq", f"posexplode({attempts}) AS (pos, a)")
     return exploded.selectExpr("seq", "CAST(pos + 1 AS int) AS position",
                                "a.target_table AS target_table", "a.row_key AS row_key")
-
-
-def attempt_count(keyed: DataFrame):
-    """Column: the number of write attempts a kept message makes (1 to 8)."""
-    present = [F.col(d.key).isNotNull().cast("int") for d in DIMENSIONS]
-    return reduce(lambda a, b: a + b, present) + F.lit(1)
-
-
-EXTRACTORS = {
-    "customer": CUSTOMER, "seller": SELLER, "store": STORE, "supplier": SUPPLIER,
-    "product": PRODUCT, "pet": PET, "date": DATE,
-}

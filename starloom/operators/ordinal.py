@@ -9,6 +9,8 @@ partition can never disagree with the counts.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,16 +18,18 @@ from starloom.operators.lineage import cut
 
 
 def number_rows(df: DataFrame, order_col: str, out_col: str, start_after: Column | int = 0,
-                partitions: int | None = None) -> DataFrame:
+                partitions: int | None = None,
+                expand: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
     """df with out_col = start_after + rank of order_col (1-based, no gaps).
 
     order_col must be unique.  start_after is a literal or a one-value Column
-    such as the previous maximum key.
+    such as the previous maximum key.  expand may turn each sorted row into
+    several, in order, by a narrow projection such as explode; then those are
+    numbered, though only the rows they come from were shuffled.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, F.col(order_col))
-              .sortWithinPartitions(order_col)
+    ranged = (expand(df.repartitionByRange(n, F.col(order_col)).sortWithinPartitions(order_col))
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id()))
     ranged = cut(ranged)

@@ -25,10 +25,6 @@ def topic(spark: SparkSession, folder: str) -> DataFrame:
     return read_topic(spark, table_path(folder, "topic_messages"))
 
 
-def landing_files(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(table_path(folder, "landing_files"))
-
-
 def consumer_commits(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, "consumer_commits"))
 

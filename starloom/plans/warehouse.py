@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 
 from starloom.model import DIMENSIONS, FACT_COLUMNS, FACT_TABLE, WAREHOUSE_TABLES, table_ddl
 from starloom.operators.decode import decode_messages, with_fields
-from starloom.operators.extract import extract_dimension, route_rows, with_keys
+from starloom.operators.extract import with_keys
 from starloom.operators.lineage import cut, spread
 from starloom.operators.merge import merge_dimensions
 from starloom.operators.ordinal import number_rows
-from starloom.operators.quality import conform_dimension, dimension_sql, fact_sql
+from starloom.operators.quality import dimension_sql, fact_sql
 
 REJECT_SCHEMA = "seq bigint, target_table string, reason string"
 FACT_STORED = [n for n, _ in FACT_COLUMNS if n != "sale_key"]
@@ -64,12 +64,6 @@ class Load:
     collisions: DataFrame | None = None
 
 
-
-def dimension_candidates(keyed: DataFrame) -> dict[str, DataFrame]:
-    """Validated candidate rows per dimension table, with reject_reason."""
-    return {d.table: conform_dimension(extract_dimension(keyed, d), d) for d in DIMENSIONS}
-
-
 def _p(dim_short: str, name: str) -> str:
     return f"{dim_short}__{name}"
 
@@ -158,8 +152,3 @@ def load(messages: DataFrame, stored: dict[str, DataFrame] | None = None,
     return Load(tables=tables, new_rows=new_rows, changed=changed, rejects=all_rejects,
                 dropped=dropped, prepared=wide, candidates=candidates,
                 collisions=reduce(DataFrame.unionByName, collisions))
-
-
-def attempts(prepared: DataFrame) -> DataFrame:
-    """Write attempts of the kept messages (route rows)."""
-    return route_rows(kept(prepared))
