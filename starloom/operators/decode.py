@@ -22,8 +22,6 @@ ENVELOPE_SCHEMA = T.StructType([
     T.StructField("timestamp", T.DoubleType()),
 ])
 
-DROP_REASONS = ("not_json", "not_object", "bad_payload", "bad_measure")
-
 # Largest generated method, in bytes of bytecode, that the JVM's JIT compiles.
 # A whole-stage method over the 46 sale fields is far larger; capped here,
 # Spark generates such a stage as small split methods instead, which runs
@@ -36,14 +34,23 @@ HUGE_METHOD_CONF = "spark.sql.codegen.hugeMethodLimit"
 STRICT = {"allowSingleQuotes": "false"}
 
 
+def last_values(payload: Column) -> Column:
+    """The payload with each name once; of repeated members the last counts."""
+    names = F.array_distinct(F.map_keys(payload))
+    lasts = F.transform(names, lambda name: F.element_at(
+        F.filter(F.map_entries(payload), lambda member: member["key"] == name), -1)["value"])
+    return F.when(F.size(names) == F.size(payload), payload).otherwise(F.map_from_arrays(names, lasts))
+
+
 def decode_envelope(value: Column, parsed: Column | None = None) -> Column:
     """Struct (payload, source_file, sent_epoch, decode_reason) from a topic value.
 
     The common case costs one JSON parse: a value whose payload member parses
     as an object.  Only the rare rest is parsed again to tell invalid JSON from
     a non-object top level from an unusable payload.  A missing payload is an
-    empty one.  Values of the payload are kept as text; JSON null stays NULL.  A
-    source_file that is no string counts as absent.
+    empty one.  Values of the payload are kept as text; JSON null stays NULL, and
+    of a repeated name the last member counts.  A source_file that is no string
+    counts as absent.
 
     parsed is the value already parsed with ENVELOPE_SCHEMA, if a projection
     below holds it (see decode_messages).
@@ -60,7 +67,7 @@ def decode_envelope(value: Column, parsed: Column | None = None) -> Column:
         .when(F.map_contains_key(top, F.lit("payload")), F.lit("bad_payload"))
     )
     empty = F.create_map().cast(TEXT_MAP)
-    out_payload = F.when(payload.isNotNull(), payload).when(reason.isNull(), empty)
+    out_payload = F.when(payload.isNotNull(), last_values(payload)).when(reason.isNull(), empty)
     is_object = reason.isNull() | (reason == F.lit("bad_payload"))
     file = env.getField("source_file")
     source_file = F.when(is_object & (F.schema_of_variant(file) == "STRING"), F.try_variant_get(file, "$", "string"))
@@ -88,13 +95,6 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def first_values(payload: Column) -> Column:
-    """The payload with each name once; of repeated members the first counts, as in field_sql."""
-    names = F.array_distinct(F.map_keys(payload))
-    firsts = F.transform(names, lambda name: F.try_element_at(payload, name))
-    return F.when(F.size(names) == F.size(payload), payload).otherwise(F.map_from_arrays(names, firsts))
-
-
 def field_sql(payload: str = "payload") -> list[str]:
     """SQL for the 46 sale fields from a payload map column.
 

@@ -2,7 +2,7 @@
 
 import json
 
-from starloom.operators.decode import HUGE_METHOD_CONF, JIT_METHOD_LIMIT, decode_messages, first_values, with_fields
+from starloom.operators.decode import HUGE_METHOD_CONF, JIT_METHOD_LIMIT, decode_messages, with_fields
 
 # Made-up envelopes for the test; none is real traffic.
 CASES = [
@@ -45,12 +45,16 @@ def test_absent_empty_and_null_fields(spark):
     assert r.source_file == "a.csv" and r.sent_epoch == 1.0
 
 
-def test_first_of_repeated_members_counts(spark):
-    values = ['{"payload":{"customer_email":"first@x.test","id":"1","customer_email":"last@x.test"}}', "{bad"]
+def test_last_of_repeated_members_counts(spark):
+    values = ['{"payload":{"customer_email":"first@x.test","id":"1","customer_email":"last@x.test"}}', "{bad",
+              '{"payload":{"sale_quantity":"x","sale_quantity":"3"}}', '{"payload":{"sale_quantity":"3","sale_quantity":"x"}}',
+              '{"payload":{"id":"1","id":null}}', '{"payload":null,"payload":{}}']
     decoded = decode_messages(spark.createDataFrame(list(enumerate(values)), "seq bigint, value string"))
-    rows = decoded.select("seq", first_values(decoded.payload).alias("payload")).orderBy("seq").collect()
-    assert [r.payload for r in rows] == [{"customer_email": "first@x.test", "id": "1"}, None]
-    assert with_fields(decoded).where("seq = 0").first().customer_email == "first@x.test"
+    rows = with_fields(decoded).orderBy("seq").collect()
+    assert [r.payload for r in rows] == [{"customer_email": "last@x.test", "id": "1"}, None, {"sale_quantity": "3"},
+                                         {"sale_quantity": "x"}, {"id": None}, {}]
+    assert [r.drop_reason for r in rows] == [None, "not_json", None, "bad_measure", None, None]
+    assert rows[0].customer_email == "last@x.test"
 
 
 def test_source_file_must_be_a_string(spark):
