@@ -1,10 +1,11 @@
-"""The warehouse's own history: what each batch of a load changed in the dimensions."""
+"""A warehouse over time: what each batch changed in the dimensions, and starting anew."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.model import WAREHOUSE_TABLES
 from starloom.operators.lineage import scratch_path
 from starloom.operators.ordinal import number_rows
 from starloom.plans import inputs
@@ -26,3 +27,22 @@ def warehouse_history(spark: SparkSession, folder: str, batches: int = 10) -> Da
     store = WarehouseStore(spark, scratch_path(spark, "warehouse"))
     load_in_batches(inputs.topic(spark, folder), store, batches)
     return store.history().withColumn("batch_id", F.col("batch_id").cast("int")).withColumnRenamed("batch_id", "batch_no")
+
+
+def table_columns(store: WarehouseStore) -> DataFrame:
+    """Every column of the eight tables in order, with its type and the number of rows of its table."""
+    rows = []
+    for name in WAREHOUSE_TABLES:
+        table = store.read(name)
+        n = table.count()
+        rows += [(name, c.name, i, c.dataType.simpleString(), n) for i, c in enumerate(table.schema, 1)]
+    return store.spark.createDataFrame(
+        rows, "table_name string, column_name string, position int, data_type string, row_count bigint")
+
+
+def warehouse_init(spark: SparkSession, folder: str) -> DataFrame:
+    """Loads the folder's topic, resets the warehouse, and describes the tables as they are then."""
+    store = WarehouseStore(spark, scratch_path(spark, "warehouse"))
+    load_batch(inputs.topic(spark, folder), store, 0)
+    store.reset(1)
+    return table_columns(store)
