@@ -32,8 +32,8 @@ from starloom.llm.workers import send_package
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-#: Parts remembered by a worker, and the longest part worth remembering.
-MOST_REMEMBERED, LONGEST_REMEMBERED = 1_000_000, 64
+#: Parts remembered by a worker, and the longest part worth remembering: at most some 70 MB.
+MOST_REMEMBERED, LONGEST_REMEMBERED = 300_000, 64
 
 #: No piece of the split pattern goes across a space that something other than white space follows.
 BEFORE_WORD = re.compile(r" (?=\S)")
@@ -141,10 +141,11 @@ class Encoder:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         cut = [BEFORE_WORD.split(t) if LOOSE_SPACE.search(t) else t.split(" ") for t in texts]
         starts = self._encode_parts(list({parts[0] for parts in cut}))
-        new = set().union(*(parts[1:] for parts in cut)) - self.known.keys()
+        recurring = set().union(*(parts[1:] for parts in cut))
+        new = [part for part in recurring if part not in self.known]
         if len(self.known) + len(new) > MOST_REMEMBERED:
             self.known.clear()
-            new = set().union(*(parts[1:] for parts in cut))
+            new = list(recurring)
         coded = self._encode_parts([" " + part for part in new])
         self.known.update((part[1:], ids) for part, ids in coded.items())
         out = [starts[parts[0]] + b"".join(map(self.known.__getitem__, parts[1:])) for parts in cut]

@@ -8,9 +8,11 @@ similarity reaches the threshold falls below `miss`.  Survivors are verified on
 their full sets, so every link is exact.
 
 Groups of copies are never expanded into all their pairs.  Equal sets are one
-class.  In a band's bucket, all classes are first compared with the smallest;
-after that only classes of a bucket that are still in different components are
-compared with each other.  This finds every link that can join two components.
+class.  In a band's bucket, all classes are first compared with one of them, its
+hub; after that only classes of a bucket that are still in different components
+are compared with each other.  This finds every link that can join two
+components.  Each bucket draws its hub by itself, so a large group of near copies
+meets many hubs and joins up in the first round.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.native import read_table, within
 from starloom.llm.word_codes import LOWER, coded_runs, coded_words, mixed
-from starloom.llm.workers import send_package
+from starloom.llm.workers import in_slices, send_package
 from starloom.operators.lineage import cut
 
 #: 48 bands of 6 values: a pair at similarity 0.8 shares no band with a chance below one in a million.
@@ -97,7 +99,7 @@ def _described(docs: DataFrame, size: int) -> DataFrame:
         return pa.ListArray.from_arrays(pa.array(np.arange(0, len(numbers) + 1, length, dtype=np.int32)), pa.array(numbers))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             texts = batch.column("text").to_pylist()
             n, marks, signatures = np.zeros(len(texts), np.int64), np.zeros((len(texts), 2), np.uint64), []
             for i, text in enumerate(texts):
@@ -158,7 +160,7 @@ def _links(pairs: DataFrame, described: DataFrame, docs: DataFrame, size: int, p
     pairs = cut(_plausible(_with_both(pairs, signatures, "signature"), percent / 100, miss))
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             sets = [shingles(text, size).view(np.int64) for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "runs"])
 
@@ -212,14 +214,15 @@ def grouped(docs: DataFrame, size: int = 5, percent: int = 80, miss: float = 1e-
     others = light.where("first < doc_id").select("doc_id")
     classes = real.select("doc_id", "n", "bands").join(within(others, MOST_BROADCAST), "doc_id", "left_anti")
     banded = classes.select("doc_id", "n", F.explode("bands").alias("bucket"))
-    buckets = banded.groupBy("bucket").agg(F.min(F.struct("doc_id", "n")).alias("hub"), F.count(F.lit(1)).alias("members"))
+    hub = F.min(F.struct(F.xxhash64("bucket", "doc_id"), "doc_id", "n"))
+    buckets = banded.groupBy("bucket").agg(hub.alias("hub"), F.count(F.lit(1)).alias("members"))
     members = cut(banded.join(buckets.where("members > 1"), "bucket"))
     near_size = lambda m, n: 100 * F.least(m, n) >= percent * F.greatest(m, n)
 
-    to_hub = members.where((F.col("doc_id") > F.col("hub.doc_id")) & near_size(F.col("n"), F.col("hub.n")))
+    to_hub = members.where((F.col("doc_id") != F.col("hub.doc_id")) & near_size(F.col("n"), F.col("hub.n")))
     # Most pairs that share a band by chance differ in so many bits that their signatures need not be fetched.
     most, sketches = most_different(percent / 100, miss), real.select("doc_id", "sketch")
-    pairs = cut(to_hub.select(F.col("hub.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct())
+    pairs = cut(to_hub.select(F.least("hub.doc_id", "doc_id").alias("a"), F.greatest("hub.doc_id", "doc_id").alias("b")).distinct())
     links = _links(_with_both(pairs, sketches, "sketch").where(_different("sketch_a", "sketch_b") <= most).select("a", "b"),
                    described, docs, size, percent, miss)
     # Buckets of two are done; in larger ones, what the hub did not join is compared across components.

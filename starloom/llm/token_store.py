@@ -31,7 +31,7 @@ from starloom.operators.lineage import scratch_path
 
 WORD_FILE = "word_bpe_49k.json"
 #: Ids in a block, ids after which a chunk is closed, and words remembered by a worker.
-BLOCK, CHUNK, MOST_REMEMBERED = 1 << 16, 1 << 18, 1_000_000
+BLOCK, CHUNK, MOST_REMEMBERED = 1 << 16, 1 << 18, 300_000
 
 CHUNKS = "shard int, chunk int, first long, n_ids long, doc_ids array<long>, lengths array<long>, planes array<binary>"
 
@@ -61,7 +61,7 @@ class WordTokenizer:
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers, without special tokens."""
         words = text.encode().split()
-        if new := list(set(words) - self.known.keys()):
+        if new := [w for w in set(words) if w not in self.known]:
             if len(self.known) + len(new) > MOST_REMEMBERED:
                 self.known.clear()
                 new = list(set(words))

@@ -105,13 +105,18 @@ def fit(texts: list[np.ndarray], odds: np.ndarray, labels: np.ndarray, settings:
     return model
 
 
-def fitted(labelled: DataFrame, categories: list[str], settings: Settings = Settings()) -> list[Model]:
-    """One model for each of the 0/1 columns `categories`, in that order, from rows with doc_id and text.
+def fitted(docs: DataFrame, labels: DataFrame, categories: list[str], settings: Settings = Settings()) -> list[Model]:
+    """One model for each of the 0/1 columns `categories` of labels, in that order; none without any labelled document.
 
-    Rows with a null category are left out.  Without any rows, all models say one half.
+    docs has doc_id and text, labels doc_id.  Rows with a null category are left
+    out.  The documents to learn from are drawn by their ids, at most
+    settings.most_rows of them, so only their texts are ever fetched.
     """
-    send_package(labelled.sparkSession)
-    sample = labelled.dropna(subset=categories).orderBy(F.xxhash64("doc_id"), "doc_id").limit(settings.most_rows)
+    send_package(docs.sparkSession)
+    complete = labels.dropna(subset=["doc_id", *categories]).select("doc_id", *categories)
+    drawn = (complete.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id", *categories)
+             .limit(settings.most_rows))
+    sample = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -121,6 +126,8 @@ def fitted(labelled: DataFrame, categories: list[str], settings: Settings = Sett
     schema = ", ".join(f"{c} int" for c in categories)
     rows = sample.select("text", *(F.col(c).cast("int").alias(c) for c in categories)).mapInArrow(
         describe, f"{schema}, found array<long>").toPandas()
+    if not len(rows):
+        return []
     texts, odds = [np.asarray(t, np.int64) for t in rows["found"]], np.zeros((len(rows), 0))
     folds, models = np.arange(len(rows)) % settings.folds, []
     for number, name in enumerate(categories):
@@ -139,8 +146,10 @@ def fitted(labelled: DataFrame, categories: list[str], settings: Settings = Sett
 
 
 def scored(docs: DataFrame, models: list[Model], categories: list[str], settings: Settings = Settings()) -> DataFrame:
-    """doc_id and p_<category> for every row; a null or empty text gets the models' base rates."""
+    """doc_id and p_<category> for every row; a null or empty text gets the models' base rates.  Without models all are null."""
     send_package(docs.sparkSession)
+    if not models:
+        return docs.select(F.col("doc_id").cast("long"), *(F.lit(None).cast("double").alias(f"p_{c}") for c in categories))
     chain = docs.sparkSession.sparkContext.broadcast(models)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,5 +172,5 @@ def document_toxicity(spark: SparkSession, folder: str, threshold: float = 0.4)
     docs = read_table(spark, folder, "documents")
     labels = read_table(spark, folder, "labels").select("doc_id", (1 - F.col("quality")).alias("junk"), "toxic")
     categories = ["junk", "toxic"]
-    models = fitted(docs.select("doc_id", "text").join(labels, "doc_id"), categories)
+    models = fitted(docs, labels, categories)
     return scored(docs, models, categories).withColumn("toxic", F.col("p_toxic") >= threshold)

@@ -5,8 +5,13 @@ from __future__ import annotations
 import os
 import tempfile
 import zipfile
+from collections.abc import Iterator
+from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 import starloom
@@ -30,3 +35,11 @@ def send_package(spark: SparkSession) -> None:
         for source in sorted(root.rglob("*.py")):
             out.write(source, source.relative_to(root.parent))
     context.addPyFile(archive)
+
+
+def in_slices(batches: Iterator[pa.RecordBatch], most_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """The rows of batches with a column `text` in slices of about most_bytes of it, so that workers need little memory."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        for a, b in pairwise([0, *(np.flatnonzero(np.diff(ends // most_bytes)) + 1).tolist(), len(batch)]):
+            yield batch.slice(a, b - a)

@@ -211,6 +211,46 @@ def test_label_chain_on_held_out_rows():
     assert ((p >= 0.5) == (labels[400:] > 0)).all()
 
 
+def test_label_chain_over_tables(spark):
+    # Made-up texts: one word makes junk, and of junk another one makes the text toxic.
+    rng = np.random.default_rng(2)
+    rows = []
+    for i in range(900):
+        junk, toxic = i % 3 == 0, i % 6 == 0
+        rows.append((i, " ".join([*rng.choice(list("abcdefgh"), 6), "spam" if junk else "fine", "vile" if toxic else "kind"]),
+                     int(junk), int(toxic)))
+    docs = spark.createDataFrame([r[:2] for r in rows] + [(1000, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, j, t if i % 50 else None) for i, _, j, t in rows if i < 600] + [(5000, 1, 1), (None, 1, 0)],
+                                   "doc_id long, junk int, toxic int")
+    models = toxicity.fitted(docs, labels, ["junk", "toxic"])
+    found = {r.doc_id: (r.p_junk >= 0.5, r.p_toxic >= 0.5) for r in toxicity.scored(docs, models, ["junk", "toxic"]).collect()}
+    assert all(found[i] == (bool(j), bool(t)) for i, _, j, t in rows) and len(found) == 901
+    assert toxicity.fitted(docs, labels.limit(0), ["junk", "toxic"]) == []
+    assert {r.p_toxic for r in toxicity.scored(docs, [], ["toxic"]).collect()} == {None}
+
+
+def test_large_groups_of_near_copies_match_exact_links(spark):
+    rng = np.random.default_rng(3)
+    texts = []
+    for group in range(3):  # copies with up to a fifth of their words changed, so that many pairs just miss the threshold
+        words = np.array([f"g{group}w{i}" for i in range(120)], dtype=object)
+        for _ in range(150):
+            copy = words.copy()
+            changed = rng.integers(0, 120, rng.integers(0, 14))
+            copy[changed] = [f"x{n}" for n in rng.integers(0, 10**9, len(changed))]
+            texts.append(" ".join(copy))
+    sets = [{tuple(w[i:i + 2]) for i in range(len(w) - 1)} for w in (t.split() for t in texts)]
+    group = list(range(len(texts)))
+    for a, s in enumerate(sets):
+        for b in range(a):
+            if 100 * len(s & sets[b]) >= 80 * len(s | sets[b]) and group[a] != group[b]:
+                old, new = max(group[a], group[b]), min(group[a], group[b])
+                group = [new if g == old else g for g in group]
+    rows = near_duplicates.grouped(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), size=2).collect()
+    assert len(set(group)) > 5
+    assert {r.doc_id: r.component_id for r in rows} == dict(enumerate(group))
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert privacy.sanitised(none).count() == 0
