@@ -28,7 +28,7 @@ from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import StringType
 
 from starloom.llm.native import read_table
-from starloom.llm.workers import send_package
+from starloom.llm.workers import Memo, send_package
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -130,7 +130,7 @@ class Encoder:
 
     def __init__(self, ranks: dict[bytes, int], pattern: str):
         self.merges, self.pieces = Merges(ranks), regex.compile(pattern)
-        self.known: dict[str, bytes] = {}
+        self.parts = Memo(MOST_REMEMBERED, LONGEST_REMEMBERED)
 
     def _encode_parts(self, parts: list[str]) -> dict[str, bytes]:
         cut = [[piece.encode() for piece in self.pieces.findall(part)] for part in parts]
@@ -141,18 +141,11 @@ class Encoder:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         cut = [BEFORE_WORD.split(t) if LOOSE_SPACE.search(t) else t.split(" ") for t in texts]
         starts = self._encode_parts(list({parts[0] for parts in cut}))
-        recurring = set().union(*(parts[1:] for parts in cut))
-        new = [part for part in recurring if part not in self.known]
-        if len(self.known) + len(new) > MOST_REMEMBERED:
-            self.known.clear()
-            new = list(recurring)
-        coded = self._encode_parts([" " + part for part in new])
-        self.known.update((part[1:], ids) for part, ids in coded.items())
-        out = [starts[parts[0]] + b"".join(map(self.known.__getitem__, parts[1:])) for parts in cut]
-        for part in new:
-            if len(part) > LONGEST_REMEMBERED:
-                del self.known[part]
-        return out
+        known = self.parts.of(set().union(*(parts[1:] for parts in cut)), self._encode_after_space)
+        return [starts[parts[0]] + b"".join(map(known.__getitem__, parts[1:])) for parts in cut]
+
+    def _encode_after_space(self, parts: list[str]) -> dict[str, bytes]:
+        return {part[1:]: ids for part, ids in self._encode_parts([" " + part for part in parts]).items()}
 
 
 _ENCODERS: dict[tuple[int, str], Encoder] = {}

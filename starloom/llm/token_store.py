@@ -25,13 +25,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.llm.bpe import in_groups
 from starloom.llm.native import read_table
-from starloom.llm.workers import send_package
+from starloom.llm.workers import Memo, send_package
 from starloom.operators.lineage import scratch_path
 
 WORD_FILE = "word_bpe_49k.json"
-#: Ids in a block, ids after which a chunk is closed, and words remembered by a worker.
-BLOCK, CHUNK, MOST_REMEMBERED = 1 << 16, 1 << 18, 300_000
+#: Ids in a block, and ids after which a chunk is closed.
+BLOCK, CHUNK = 1 << 16, 1 << 18
+#: Words remembered by a worker, and the longest word worth remembering: at most some 70 MB.
+MOST_REMEMBERED, LONGEST_REMEMBERED = 300_000, 64
 
 CHUNKS = "shard int, chunk int, first long, n_ids long, doc_ids array<long>, lengths array<long>, planes array<binary>"
 
@@ -56,18 +59,17 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.known = Tokenizer.from_str(definition), {}
+        self.tokenizer, self.words = Tokenizer.from_str(definition), Memo(MOST_REMEMBERED, LONGEST_REMEMBERED)
 
-    def encode(self, text: str) -> bytes:
-        """Ids as little-endian unsigned 32-bit integers, without special tokens."""
-        words = text.encode().split()
-        if new := [w for w in set(words) if w not in self.known]:
-            if len(self.known) + len(new) > MOST_REMEMBERED:
-                self.known.clear()
-                new = list(set(words))
-            coded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            self.known.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(new, coded, strict=True))
-        return b"".join(map(self.known.__getitem__, words))
+    def _encode_words(self, words: list[bytes]) -> dict[bytes, bytes]:
+        coded = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
+        return {w: np.array(c.ids, "<u4").tobytes() for w, c in zip(words, coded, strict=True)}
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit integers, without special tokens."""
+        cut = [text.encode().split() for text in texts]
+        known = self.words.of(set().union(*cut), self._encode_words)
+        return [b"".join(map(known.__getitem__, words)) for words in cut]
 
 
 @lru_cache(maxsize=1)
@@ -101,8 +103,9 @@ def write(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -> None:
                             ("doc_ids", longs), ("lengths", longs), ("planes", pa.list_(pa.binary()))])
         size = 0
         for batch in batches:
-            for doc, body in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                held.append((doc, tokenizer.encode(body or "") + end))
+            bodies = (x for group in in_groups(t or "" for t in batch["text"].to_pylist()) for x in tokenizer.encode(group))
+            for doc, body in zip(batch["doc_id"].to_pylist(), bodies, strict=True):
+                held.append((doc, body + end))
                 size += len(held[-1][1]) // 4
                 if size >= CHUNK:
                     yield close()
