@@ -181,7 +181,7 @@ def scan(words: list[bytes], automaton: Automaton, least_words: int, gap_cost: f
         if long >= least_words and (at != before + 1 or length <= long):
             matches.append((before, long, ended))
         if state is not None:
-            phrases += [(at - size + 1, label) for size, label in state.phrases]
+            phrases += [(at - size + 1, label) for size, label in state.phrases if size <= length]
         previous = at, length, state
     runs: dict[int, list[tuple[int, int, int]]] = {}
     for at, length, state in matches:

@@ -7,10 +7,23 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
 
 
+def packed(df: DataFrame, *names: str) -> DataFrame:
+    """df with the named columns, and all its others inside the struct `others`, where no new column can clash with them."""
+    others = [F.col(f"`{c}`") for c in df.columns if c not in names]
+    return df.select(*names, F.struct(*others or [F.lit(0).alias("none")]).alias("others"))
+
+
+def unpacked(df: DataFrame, columns: list[str]) -> DataFrame:
+    """The columns that a table had before packed(), in the given order."""
+    inside = df.schema["others"].dataType.names
+    return df.select(*(F.col("others").getField(c).alias(c) if c in inside else F.col(c) for c in columns))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """body(value), with value computed once however often body uses it."""
     return F.transform(F.array(value), body)[0]

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.native import let, read_table, total, totals_before, within
+from starloom.llm.native import let, packed, read_table, total, totals_before, unpacked, within
 from starloom.operators.lineage import cut
 
 #: What is looked for.  Runs are possessive and start where a run starts, so long ones take linear time.
@@ -152,10 +152,9 @@ def _masked(text: Column, spans: Column) -> Column:
 
 def sanitised(docs: DataFrame) -> DataFrame:
     """docs with personal data and disclosing terms masked in `text`; other rows and columns stay as they are."""
-    columns = docs.columns
-    rows = with_spans(found(docs), docs)
-    return rows.withColumn("text", F.when(F.size("spans") > 0, _masked(F.col("text"), F.col("spans"))).otherwise(F.col("text"))
-                           ).select(*columns)
+    rows = with_spans(found(packed(docs, "text")), docs)
+    masked = F.when(F.size("spans") > 0, _masked(F.col("text"), F.col("spans"))).otherwise(F.col("text"))
+    return unpacked(rows.withColumn("text", masked), docs.columns)
 
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
