@@ -2,7 +2,7 @@
 
 Each stage takes (spark, docs, folder) and returns a DataFrame, which run()
 writes as Parquet under spark.checkpoint.dir and reads again for the next one.
-All but the last return the columns of the `documents` table.
+All but the last return the columns of their documents, whatever names these have.
 """
 
 from __future__ import annotations
@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm import bpe, decontaminate, near_duplicates, privacy, quality
-from starloom.llm.native import read_table, within
+from starloom.llm.native import packed, read_table, unpacked, within
 from starloom.operators.lineage import cut, scratch_path
 
 
 def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """docs with a number of its own for every row, in `row`; written, so that the numbers stay."""
     path = scratch_path(spark, "numbered-documents")
-    docs.withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
+    packed(docs, "doc_id", "text").withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -35,7 +35,7 @@ def _without(numbered: DataFrame, rows: DataFrame) -> DataFrame:
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality rules keep."""
-    return quality.judged(quality.measured(docs)).where("kept").select(*docs.columns)
+    return unpacked(quality.judged(quality.measured(packed(docs, "text", "lang", "source"))).where("kept"), docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -46,19 +46,19 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
     members = cut(groups.join(within(shared, near_duplicates.MOST_BROADCAST), "component_id", "left_semi")
                   .select("row", "component_id").join(numbered.select("row", "doc_id"), "row"))
     first = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "row")).alias("first")).select("first.row")
-    return _without(numbered, cut(members.join(first, "row", "left_anti"))).select(*docs.columns)
+    return unpacked(_without(numbered, cut(members.join(first, "row", "left_anti"))), docs.columns)
 
 
 def unleaked_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that give away no question of the folder's `benchmark` table."""
     numbered = _numbered(spark, docs)
     found = decontaminate.leaks(_by_row(numbered), read_table(spark, folder, "benchmark"))
-    return _without(numbered, found.withColumnRenamed("doc_id", "row")).select(*docs.columns)
+    return unpacked(_without(numbered, found.withColumnRenamed("doc_id", "row")), docs.columns)
 
 
 def sanitised_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with personal data masked and n_chars counted anew."""
-    return privacy.sanitised(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return privacy.sanitised(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
