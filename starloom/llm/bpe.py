@@ -57,6 +57,7 @@ class Merges:
                  for at in range(1, len(token)) if token[:at] in ranks and token[at:] in ranks}
         self.keys = np.array(sorted(pairs), np.int64)
         self.merged = np.array([pairs[k] for k in self.keys.tolist()], np.int64)
+        self.of_bytes = self.entry(np.repeat(self.bytes, 256), np.tile(self.bytes, 256), np.int64(0))
 
     def entry(self, left: np.ndarray, right: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Rank and position, in one number, of each pair of ids; NO_PAIR where they don't merge."""
@@ -65,20 +66,26 @@ class Merges:
         merges = (self.keys[found] == key) & (left >= 0) & (right >= 0)
         return np.where(merges, self.merged[found] << 32 | at, NO_PAIR)
 
+    def first_entries(self, data: np.ndarray) -> np.ndarray:
+        """The same for each byte and the next one, with position 0; the last byte has no pair."""
+        return np.append(self.of_bytes[data[:-1].astype(np.int64) << 8 | data[1:]], NO_PAIR)
 
-def merge_pieces(pieces: list[bytes], merges: Merges) -> dict[bytes, bytes]:
+
+def merge_pieces(pieces: set[str], merges: Merges) -> dict[str, bytes]:
     """Each piece's ids, packed as little-endian unsigned 32-bit integers.
 
     Pieces of like length are merged together: their trees are the rows of one
     array, and each pass takes the root's pair in every row that has one left.
     """
-    done = {p: np.array([merges.ranks[p]], "<u4").tobytes() for p in pieces if p in merges.ranks}
-    by_leaves: dict[int, list[bytes]] = {}
-    for piece in dict.fromkeys(pieces):
-        if piece and piece not in done:
-            by_leaves.setdefault(1 << (len(piece) - 1).bit_length(), []).append(piece)
+    done, by_leaves = {"": b""}, {}
+    for piece in pieces:
+        data = piece.encode()
+        if data in merges.ranks:
+            done[piece] = merges.ranks[data].to_bytes(4, "little")
+        elif data:
+            by_leaves.setdefault(1 << (len(data) - 1).bit_length(), {})[piece] = data
     for leaves, group in by_leaves.items():
-        done.update(zip(group, _merge_rows(group, leaves, merges), strict=True))
+        done.update(zip(group, _merge_rows(list(group.values()), leaves, merges), strict=True))
     return done
 
 
@@ -88,11 +95,14 @@ def _merge_rows(pieces: list[bytes], leaves: int, merges: Merges) -> list[bytes]
     lengths = np.array([len(p) for p in pieces])
     # Column 0 and the columns after a piece's end hold no token (-1), so pairs there never merge.
     tokens = np.full((n, width), -1, np.int64)
-    tokens[:, 1:-1][places < lengths[:, None]] = merges.bytes[np.frombuffer(b"".join(pieces), np.uint8)]
+    data, used = np.frombuffer(b"".join(pieces), np.uint8), places < lengths[:, None]
+    tokens[:, 1:-1][used] = merges.bytes[data]
     following = np.tile(np.minimum(np.arange(width) + 1, width - 1), (n, 1))
     previous = np.tile(np.maximum(np.arange(width) - 1, 0), (n, 1))
     least = np.full((n, 2 * leaves), NO_PAIR, np.int64)
-    least[:, leaves:] = merges.entry(tokens[:, 1:-1], tokens[:, 2:], places)
+    least[:, leaves:][used] = merges.first_entries(data)
+    least[np.arange(n), leaves + lengths - 1] = NO_PAIR
+    least[:, leaves:] |= np.where(least[:, leaves:] == NO_PAIR, 0, places)
     level = leaves
     while level > 1:
         level //= 2
@@ -133,9 +143,11 @@ class Encoder:
         self.parts = Memo(MOST_REMEMBERED, LONGEST_REMEMBERED)
 
     def _encode_parts(self, parts: list[str]) -> dict[str, bytes]:
-        cut = [[piece.encode() for piece in self.pieces.findall(part)] for part in parts]
-        ids = merge_pieces([piece for pieces in cut for piece in pieces], self.merges)
-        return {part: b"".join(map(ids.__getitem__, pieces)) for part, pieces in zip(parts, cut, strict=True)}
+        # Most parts are one piece, which then needs no list of its own.
+        cut = [pieces[0] if len(pieces) == 1 else pieces for pieces in map(self.pieces.findall, parts)]
+        ids = merge_pieces({piece for pieces in cut for piece in ([pieces] if isinstance(pieces, str) else pieces)}, self.merges)
+        return {part: ids[pieces] if isinstance(pieces, str) else b"".join(map(ids.__getitem__, pieces))
+                for part, pieces in zip(parts, cut, strict=True)}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""

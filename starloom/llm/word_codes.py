@@ -11,7 +11,7 @@ _BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _BYTE = np.where(_BLANK, 0, np.random.default_rng(20).integers(1, 2**63, 256)).astype(np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 #: Texts are coded in stretches of about this many bytes.
-STRETCH = 1 << 20
+STRETCH = 1 << 17
 
 
 def _powers(base: int, n: int) -> np.ndarray:

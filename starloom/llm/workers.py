@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import zipfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 from pathlib import Path
 
@@ -43,6 +43,7 @@ def in_slices(batches: Iterator[pa.RecordBatch], most_bytes: int = 1 << 20) -> I
         ends = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
         for a, b in pairwise([0, *(np.flatnonzero(np.diff(ends // most_bytes)) + 1).tolist(), len(batch)]):
             yield batch.slice(a, b - a)
+        pa.default_memory_pool().release_unused()
 
 
 class Memo:
@@ -58,15 +59,15 @@ class Memo:
         self.older: dict = {}
         self.too_long: list = []
 
-    def of(self, words: Iterable, make: Callable[[list], dict]) -> dict:
+    def of(self, words: set, make: Callable[[list], dict]) -> dict:
         """A dict that holds all of words until the next call; make is called once for those not remembered."""
         for word in self.too_long:
             self.newer.pop(word, None)
         if len(self.newer) > self.most // 2:
             self.newer, self.older = {}, self.newer
-        missing = [w for w in words if w not in self.newer]
-        self.newer.update({w: self.older[w] for w in missing if w in self.older})
-        new = [w for w in missing if w not in self.newer]
-        self.newer.update(make(new))
+        missing = words.difference(self.newer)
+        new = missing.difference(self.older)
+        self.newer.update({w: self.older[w] for w in missing - new})
+        self.newer.update(make(list(new)))
         self.too_long = [w for w in new if len(w) > self.longest]
         return self.newer
