@@ -18,6 +18,7 @@ import hashlib
 import os
 import re
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,8 @@ MOST_REMEMBERED, LONGEST_REMEMBERED = 300_000, 64
 BEFORE_WORD = re.compile(r" (?=\S)")
 LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
 NO_PAIR = 1 << 62
+#: Byte positions merged together, few enough for their trees to stay in a processor's cache.
+ROW_LEAVES = 1 << 15
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -85,7 +88,9 @@ def merge_pieces(pieces: set[str], merges: Merges) -> dict[str, bytes]:
         elif data:
             by_leaves.setdefault(1 << (len(data) - 1).bit_length(), {})[piece] = data
     for leaves, group in by_leaves.items():
-        done.update(zip(group, _merge_rows(list(group.values()), leaves, merges), strict=True))
+        data, rows = list(group.values()), max(1, ROW_LEAVES // leaves)
+        ids = chain.from_iterable(_merge_rows(data[at:at + rows], leaves, merges) for at in range(0, len(data), rows))
+        done.update(zip(group, ids, strict=True))
     return done
 
 
