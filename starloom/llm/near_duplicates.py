@@ -127,7 +127,7 @@ def _plausible(pairs: DataFrame, similarity: float, miss: float) -> DataFrame:
     stays = least_matches(similarity, miss)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(at, 1000) for whole in batches for at in range(0, len(whole), 1000)):
             left, right = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32).reshape(-1, HASHES)
                            for c in ("signature_a", "signature_b"))
             alive, matches = np.arange(len(left)), np.zeros(len(left), np.int64)
