@@ -3,6 +3,8 @@
 import json
 
 from starloom.operators.decode import HUGE_METHOD_CONF, JIT_METHOD_LIMIT, decode_messages, with_fields
+from starloom.operators.quality import missing_fact_keys
+from starloom.plans.warehouse import kept, prepare
 
 # Made-up envelopes for the test; none is real traffic.
 CASES = [
@@ -80,3 +82,14 @@ def test_method_size_cap_set_only_when_unset(spark):
             spark.conf.unset(HUGE_METHOD_CONF)
         else:
             spark.conf.set(HUGE_METHOD_CONF, before)
+
+
+def test_filters_do_not_repeat_the_parse(spark):
+    # Made-up envelopes: every second one lacks all keys but the customer's.
+    messages = spark.range(4).selectExpr("id AS seq", """concat('{"payload":{"customer_email":"', id, '@x"', if(id % 2 = 0, '',
+        ',"seller_email":"s@x","store_name":"S","product_name":"P","sale_date":"1/5/2024"'), '}}') AS value""")
+    missing = missing_fact_keys(kept(prepare(messages)))
+    assert {r.seq: r.missing for r in missing.collect()} == {
+        seq: ["date_key", "product_key", "seller_key", "store_key"] for seq in (0, 2)}
+    for rows in (kept(prepare(messages)), missing):
+        assert rows._jdf.queryExecution().optimizedPlan().toString().count("from_json") < 30
