@@ -43,7 +43,8 @@ def start_hourly_sales(stream: DataFrame, published: str, checkpoint: str,
                        processing_time: str | None = None) -> StreamingQuery:
     """Starts publishing changed hours under `published`; without a processing time, reads what is there and stops."""
     def publish(changed: DataFrame, batch_id: int) -> None:
-        changed.coalesce(1).write.mode("overwrite").parquet(f"{published}/batch_id={batch_id}")
+        # A shuffle of the few changed hours: coalesce(1) would put the whole aggregation and its state into one task.
+        changed.repartition(1).write.mode("overwrite").parquet(f"{published}/batch_id={batch_id}")
 
     writer = hourly_totals(stream).writeStream.outputMode("update").foreachBatch(publish)
     trigger = {"processingTime": processing_time} if processing_time else {"availableNow": True}

@@ -37,3 +37,12 @@ def test_late_messages_count_in_their_own_hour_across_batches_and_restarts(spark
     assert read_on(spark, scratch) == first | {HOUR: (4, 6, Decimal("5.00")), -3600: (1, 2, Decimal("1.25"))}
     # The last batch published only the hours that it changed.
     assert spark.read.parquet(f"{scratch}/hours/batch_id=2").count() == 2
+
+
+def test_totals_are_kept_by_as_many_tasks_as_there_are_partitions(spark, scratch):
+    add_file(spark, f"{scratch}/topic", 0, [message(HOUR + 3600 * i) for i in range(20)])
+    query = start_hourly_sales(stream_topic(spark, f"{scratch}/topic"), f"{scratch}/hours", f"{scratch}/state")
+    query.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds]
+    assert max(s.numTasks for s in stages if s) == int(spark.conf.get("spark.sql.shuffle.partitions"))
