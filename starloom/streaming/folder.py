@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starloom.operators.ordinal import number_rows
 from starloom.plans.batch import load_batch
 from starloom.sinks.store import WarehouseStore
 from starloom.sources import landing
@@ -48,9 +47,9 @@ def start_folder_load(spark: SparkSession, drop_folder: str, warehouse: str, che
         paths = [landing.unquote(p) for p in names]
         paths = [p for p in paths if not p.rsplit("/", 1)[-1].startswith(("_", "."))]
         records = landing.read_records(spark, [landing._escape_glob(p) for p in paths])
-        env = landing.encode_envelopes(records, 0.0).withColumn(
-            "order", F.struct("source_file", "record_no"))
-        messages = number_rows(env, "order", "seq", FIRST_SEQ + records_before - 1).select("seq", "value")
+        starts = F.broadcast(landing.file_starts(records))
+        messages = landing.encode_envelopes(records, 0.0).join(starts, "source_file").select(
+            (F.col("before") + F.col("record_no") + FIRST_SEQ + records_before - 1).alias("seq"), "value")
         per_file = records.groupBy("source_file").agg(F.count(F.lit(1)).alias("records"))
         listed = spark.createDataFrame([(p.rsplit("/", 1)[-1],) for p in paths], "source_file string")
         store.write(FILES_READ, listed.join(per_file, "source_file", "left").select(
