@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.model import WAREHOUSE_TABLES
-from starloom.operators.lineage import scratch_path
+from starloom.operators.lineage import scratch_path, spread
 from starloom.operators.ordinal import number_rows
 from starloom.plans import inputs
 from starloom.plans.batch import load_batch
@@ -15,11 +15,15 @@ from starloom.sinks.store import WarehouseStore
 
 def load_in_batches(messages: DataFrame, store: WarehouseStore, batches: int) -> None:
     """Loads messages (seq, value) in ascending seq as batches 1, 2, ... of nearly equal size."""
-    numbered = number_rows(messages.select("seq", "value"), "seq", "place")
+    numbered = number_rows(spread(messages.select("seq", "value")), "seq", "place")
     n = numbered.count()
     batch = F.expr(f"(place * {batches} + {n} - 1) div {max(n, 1)}")
+    # A folder for each batch, so that no batch reads the messages of the others.
+    path = scratch_path(store.spark, "batches")
+    numbered.select("seq", "value", batch.alias("batch")).write.partitionBy("batch").parquet(path)
+    stored = store.spark.read.schema("seq bigint, value string, batch int").parquet(path)
     for i in range(1, batches + 1):
-        load_batch(numbered.where(batch == i).select("seq", "value"), store, i)
+        load_batch(stored.where(F.col("batch") == i).select("seq", "value"), store, i)
 
 
 def warehouse_history(spark: SparkSession, folder: str, batches: int = 10) -> DataFrame:

@@ -1,10 +1,12 @@
 """Dimensions stored as changes: their history, retries and snapshots, against the row-by-row model."""
 
 import pytest
+from pyspark.sql import functions as F
 
 import rowwise_model
 from conftest import data_dir
 from starloom.model import DIMENSIONS
+from starloom.plans import history
 from starloom.plans.history import load_in_batches
 from starloom.sinks import store as stores
 from starloom.sources.topic import read_topic
@@ -37,3 +39,13 @@ def test_history_holds_each_difference_between_batches(spark, scratch, monkeypat
     for dim in DIMENSIONS:
         rows = {(dim.table, r[dim.key]): as_text(r.asDict()) for r in store.read(dim.table).collect()}
         assert rows == {k: r for k, r in before.items() if k[0] == dim.table}
+
+
+def test_each_batch_reads_only_its_own_messages(spark, scratch, monkeypatch):
+    read = []
+    monkeypatch.setattr(history, "load_batch", lambda messages, store, i: read.append(
+        (sorted(r.seq for r in messages.collect()), {r.f for r in messages.select(F.input_file_name().alias("f")).collect()})))
+    store = history.WarehouseStore(spark, f"{scratch}/warehouse")
+    history.load_in_batches(spark.range(1, 10).selectExpr("id AS seq", "'{}' AS value"), store, 3)
+    assert [seqs for seqs, _ in read] == [[1, 2, 3], [4, 5, 6], [7, 8, 9]]
+    assert all(files and all(f"/batch={i}/" in f for f in files) for i, (_, files) in enumerate(read, 1))
