@@ -17,6 +17,9 @@ from starloom.operators.lineage import scratch_path
 from starloom.plans import inputs
 from starloom.plans.warehouse import kept
 
+#: How many pairs of products one task counts, about.
+PAIRS_PER_TASK = 500_000
+
 
 def _lookup_parts(dim: Dimension, parts: list[Column]) -> list[Column]:
     """A natural key as columns that can be joined on: NULL equals NULL, and differs from ''.
@@ -84,6 +87,23 @@ def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
     return retention(repaired_sales_facts(spark, folder), inputs.loaded(spark, folder).tables["dim_date"])
 
 
+def pair_counts(bought: DataFrame) -> DataFrame:
+    """Pairs of products with the number of customers who bought both, from distinct (customer_key, product_key, in_largest).
+
+    in_largest is true for products of one more customer, who has no rows here
+    but counts for the pairs.  The number of tasks follows the number of pairs,
+    so that the memory of one doesn't grow with the input.
+    """
+    made = bought.groupBy("customer_key").count().agg(F.sum(F.expr("count * (count - 1) div 2"))).first()[0] or 0
+    tasks = max(bought.sparkSession.sparkContext.defaultParallelism, made // PAIRS_PER_TASK + 1)
+    rows = bought.repartition(tasks, "customer_key")
+    side = lambda name: rows.select("customer_key", F.col("product_key").alias(name), F.col("in_largest").alias(f"in_{name}"))
+    pairs = side("product_a").join(side("product_b"), "customer_key").where("product_a < product_b")
+    one_more = F.max(F.when(F.col("in_product_a") & F.col("in_product_b"), 1).otherwise(0))
+    return (pairs.drop("customer_key").repartition(tasks, "product_a", "product_b").groupBy("product_a", "product_b")
+            .agg((F.count(F.lit(1)) + one_more).alias("customers")))
+
+
 def pairs_bought(facts: DataFrame) -> DataFrame:
     """Pairs of products that at least two customers have both bought, with how many did, and the lift.
 
@@ -94,13 +114,9 @@ def pairs_bought(facts: DataFrame) -> DataFrame:
     bought = facts.where("customer_key IS NOT NULL AND product_key IS NOT NULL").select("customer_key", "product_key").distinct()
     most = bought.groupBy("customer_key").count().orderBy(F.desc("count"), "customer_key").limit(1).select("customer_key")
     others, largest = bought.join(most, "customer_key", "left_anti"), bought.join(most, "customer_key", "left_semi")
-    side = lambda rows, name: rows.select("customer_key", F.col("product_key").alias(name))
-    pairs = (side(others, "product_a").join(side(others, "product_b"), "customer_key")
-             .where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("n")))
-    for name in ("product_a", "product_b"):
-        pairs = pairs.join(largest.select(F.col("product_key").alias(name), F.lit(1).alias(f"in_{name}")), name, "left")
-    both = F.when(F.col("in_product_a").isNotNull() & F.col("in_product_b").isNotNull(), 1).otherwise(0)
-    found = pairs.select("product_a", "product_b", (F.col("n") + both).alias("customers")).where("customers >= 2")
+    # Looked up for each purchase, as there are far more pairs than purchases.
+    marked = others.join(largest.select("product_key", F.lit(True).alias("in_largest")), "product_key", "left")
+    found = pair_counts(marked).where("customers >= 2")
     buyers = bought.groupBy("product_key").agg(F.count(F.lit(1)).alias("buyers"))
     for name in ("product_a", "product_b"):
         found = found.join(buyers.select(F.col("product_key").alias(name), F.col("buyers").alias(f"buyers_{name}")), name)

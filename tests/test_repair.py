@@ -62,3 +62,12 @@ def test_repaired_facts_and_reports_match_single_lookups(spark, scale):
     pairs = Counter(pair for b in baskets.values() for pair in combinations(sorted(b), 2))
     found = {(r.product_a, r.product_b): (r.customers, pytest.approx(r.lift)) for r in repair.pairs_bought(facts).collect()}
     assert found == {(a, b): (n, n * len(baskets) / (buyers[a] * buyers[b])) for (a, b), n in pairs.items() if n > 1}
+
+
+def test_more_pairs_are_counted_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(repair, "PAIRS_PER_TASK", 10)
+    rows = [(customer, f"p{i:02d}", True if i < 2 else None) for customer in ("a", "b") for i in range(20)]
+    counts = repair.pair_counts(spark.createDataFrame(rows, "customer_key string, product_key string, in_largest boolean"))
+    assert counts.rdd.getNumPartitions() == 2 * 190 // 10 + 1
+    assert {(r.product_a, r.product_b): r.customers for r in counts.collect()} == {
+        (f"p{a:02d}", f"p{b:02d}"): 3 if b < 2 else 2 for a, b in combinations(range(20), 2)}
