@@ -14,7 +14,9 @@ Spark's own writer commits the files, so lost executors leave no halves behind.
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -33,8 +35,13 @@ from starloom.operators.lineage import scratch_path
 WORD_FILE = "word_bpe_49k.json"
 #: Ids in a block, and ids after which a chunk is closed.
 BLOCK, CHUNK = 1 << 16, 1 << 18
-#: Words remembered by a worker, and the longest word worth remembering: at most some 70 MB.
-MOST_REMEMBERED, LONGEST_REMEMBERED = 300_000, 64
+#: Words remembered by a worker, and the longest word worth remembering: at most some 240 MB.
+MOST_REMEMBERED, LONGEST_REMEMBERED = 1_000_000, 64
+
+#: Letters that no normal form joins with each other, and marks that may follow them.
+LETTERS = "".join(c for c in map(chr, range(256)) if c.isalpha() and c not in "\xaa\xb5\xba")
+MARKS = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum())
+PLAIN_WORD = re.compile(f"([{LETTERS}]+)([{re.escape(MARKS)}]*)").fullmatch
 
 CHUNKS = "shard int, chunk int, first long, n_ids long, doc_ids array<long>, lengths array<long>, planes array<binary>"
 
@@ -53,17 +60,48 @@ def unpack(planes: list[bytes]) -> np.ndarray:
 
 
 class WordTokenizer:
-    """A tokenizer whose pre-tokenizer splits at white space, so that words can be encoded once each."""
+    """A tokenizer whose pre-tokenizer splits at white space, so that words can be encoded once each.
+
+    Most words are letters, perhaps with marks after them.  If the tokenizer
+    keeps letters together and apart from marks, its model encodes such words
+    directly, without the regular expressions that come before it.
+    """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer, self.words = Tokenizer.from_str(definition), Memo(MOST_REMEMBERED, LONGEST_REMEMBERED)
+        self.model = self.tokenizer.model
+        #: What the model gets for each letter, or nothing if it gets letters in another way.
+        self.letters = {ord(c): "".join(self._pieces(c)) for c in LETTERS}
+        if any(self._pieces(LETTERS + mark) != [LETTERS.translate(self.letters), *self._pieces(mark)] for mark in MARKS):
+            self.letters = {}
+
+    def _pieces(self, text: str) -> list[str]:
+        """The parts of a text that the model encodes one by one."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return [piece for piece, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
+
+    def _encode_whole(self, words: list[str]) -> list[bytes]:
+        return [array("I", c.ids).tobytes() for c in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
     def _encode_words(self, words: list[bytes]) -> dict[bytes, bytes]:
-        coded = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        return {w: np.array(c.ids, "<u4").tobytes() for w, c in zip(words, coded, strict=True)}
+        found, others, ends = {}, {}, {"": b""}
+        tokenize, letters = self.model.tokenize, self.letters
+        for word in words:
+            text = word.decode()
+            parts = PLAIN_WORD(text) if letters else None
+            if not parts:
+                others[word] = text
+                continue
+            start, end = parts.groups()
+            if end not in ends:
+                ends[end] = self._encode_whole([end])[0]
+            found[word] = array("I", [t.id for t in tokenize(start.translate(letters))]).tobytes() + ends[end]
+        found.update(zip(others, self._encode_whole(list(others.values())), strict=True))
+        return found
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers, without special tokens."""

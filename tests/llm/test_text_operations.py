@@ -174,6 +174,19 @@ def test_stored_ids_read_back(spark, docs, scratch):
         at += len(ids)
 
 
+def test_plain_words_skip_the_regular_expressions():
+    """Words of letters and marks go straight to the model; all ids are the library's for the whole text."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], token_store.WORD_FILE), encoding="utf-8") as source:
+        words = token_store.WordTokenizer(source.read())
+    whole, encode_whole = [], words._encode_whole
+    words._encode_whole = lambda texts: whole.extend(texts) or encode_whole(texts)
+    # Made up for this test: capitals, accents, marks, contractions, special strings and combining characters.
+    text = "The boats' DECKS,, \u00c9t\u00e9!? it's a<b x1 <|endoftext|>, end|> cine\u0301ma H\u0331 =\u0338 \u00aa\u00b5 \u0130 na\u00efve\u2014, 'll."
+    ids = words.tokenizer.encode(text, add_special_tokens=False).ids
+    assert words.encode([text]) == [np.array(ids, "<u4").tobytes()]
+    assert not {"The", "boats'", "DECKS,,", "\u00c9t\u00e9!?", "end|>"} & set(whole) and {"it's", "<|endoftext|>,"} <= set(whole)
+
+
 def test_near_duplicates_match_brute_force(spark):
     words = [f"w{i}" for i in range(40)]
     texts = [" ".join(words), " ".join(words), " ".join([*words[:38], "x"]), " ".join(words[20:]), None, "", "w1", "W1"]
